@@ -36,6 +36,22 @@ def _register(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION '{loc}'")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of a catalog table, or None for a view."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _plain_path(path: str) -> str:
+    return path.replace("file://", "").replace("file:", "").rstrip("/")
+
+
+def _is_under(location: str | None, root: str) -> bool:
+    return bool(location) and _plain_path(location).startswith(_plain_path(root) + "/")
+
+
 def replace_table(df: DataFrame, name: str, root: str) -> str:
     """Replace a table's rows and schema. Writes a new version folder first; only then re-points the table."""
     spark = df.sparkSession
@@ -49,11 +65,12 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
 
 def append_table(df: DataFrame, name: str, root: str) -> None:
     """Append rows to a table, creating it on first use; an existing table keeps its schema (columns are matched
-    by name, missing ones are NULL)."""
+    by name, missing ones are NULL). A table of that name stored under another root belongs to another lakehouse
+    and is re-pointed here, not appended to."""
     spark = df.sparkSession
     schema, table = _split(name)
     ensure_schema(spark, schema, root)
-    if spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name) and _is_under(table_location(spark, name), root):
         target = spark.table(quote(name)).schema
         aligned = df.select(
             *[

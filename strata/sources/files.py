@@ -60,7 +60,7 @@ def scan_json_multiline(spark: SparkSession, path: str, mode: str = "PERMISSIVE"
     return spark.read.option("multiLine", True).option("mode", mode).option("recursiveFileLookup", True).json(path)
 
 
-SUPPORTED_FORMATS = ("csv", "json")
+SUPPORTED_FORMATS = ("csv", "json", "parquet")
 
 
 def scan_source(
@@ -72,9 +72,11 @@ def scan_source(
     multiline: bool | None = None,
     null_value: str | None = None,
 ) -> DataFrame:
-    """Read a landing file or folder by its configured format (case ignored): CSV as text, or JSON (lines or
-    multi-line). Other formats raise ``ValueError``."""
+    """Read a landing file or folder by its configured format (case ignored): CSV as text, JSON (lines or
+    multi-line), or Parquet with its own schema. Other formats raise ``ValueError``."""
     fmt = (file_format or "").strip().lower()
+    if fmt == "parquet":
+        return scan_parquet(spark, path)
     if fmt == "csv":
         return scan_csv_raw(spark, path, header=header, delimiter=delimiter, null_value=null_value)
     if fmt == "json":
