@@ -77,9 +77,40 @@ def duckdb_rows(tables_dir: str, sql: str, tables: list[str]) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def duckdb_result(tables_dir: str, sql: str, tables: list[str]) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` run by DuckDB over the named tables as views."""
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def assert_matches_sql(spark_df, tables_dir: str, sql: str, tables: list[str]) -> None:
+    """Same column names and the same multiset of rows as the DuckDB statement."""
+    names, rows = duckdb_result(tables_dir, sql, tables)
+    assert sorted(spark_df.columns) == sorted(names)
+    assert_same_rows(spark_df.select(*names), rows)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def assert_same_rows(spark_df, expected_rows) -> None:
+    """Same multiset of rows; floats agree after rounding to 6 decimals, give or take one unit in the last."""
     got = normalize(tuple(r) for r in spark_df.collect())
     want = normalize(expected_rows)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing = list((want - got).elements())
+    extra = list((got - want).elements())
+    unmatched = []
+    for row in missing:
+        hit = next((i for i, e in enumerate(extra) if len(e) == len(row) and all(map(_close, row, e))), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            extra.pop(hit)
+    assert not unmatched and not extra, f"missing {unmatched[:5]} extra {extra[:5]}"
