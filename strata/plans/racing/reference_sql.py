@@ -46,16 +46,21 @@ def _first_per_key(source: str, keys: list[str], rest: list[str]) -> str:
     )
 
 
-def _results(table: str) -> str:
-    typed = (
+def typed_results(table: str, extra: str = "") -> str:
+    """Result rows of ``table`` typed as silver types them, with ``extra`` columns appended as given."""
+    tail = f", {extra}" if extra else ""
+    return (
         f"SELECT {_int('season')} AS season, {_int('round')} AS round, constructorId AS constructor_id, "
         f"driverId AS driver_id, {_date('date')} AS race_date, {_title('raceName')} AS race_name, "
         f"{_int('grid')} AS grid_position, {_int('laps')} AS completed_laps, {_int('number')} AS car_number, "
         f"{_num('points', 'FLOAT')} AS points, {_int('position')} AS final_position, "
-        f"positionText AS final_position_text, status FROM {table}"
+        f"positionText AS final_position_text, status{tail} FROM {table}"
     )
+
+
+def _results(table: str) -> str:
     return _first_per_key(
-        typed,
+        typed_results(table),
         ["season", "round", "constructor_id", "driver_id"],
         ["race_date", "race_name", "grid_position", "completed_laps", "car_number", "points", "final_position",
          "final_position_text", "status"],

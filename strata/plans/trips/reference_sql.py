@@ -176,6 +176,46 @@ SELECT year, month, count(*) AS trip_count,
 FROM ({SILVER_WITH_PERIOD}) GROUP BY year, month
 """
 
+_DURATION = """(floor(epoch_us(tpep_dropoff_datetime) / 1000000.0)
+  - floor(epoch_us(tpep_pickup_datetime) / 1000000.0)) / 60.0"""
+
+_TRIP_KEY = "tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID"
+
+TRIP_BRONZE_PROFILE = f"""
+WITH d AS (SELECT DISTINCT * FROM cab_trips)
+SELECT (SELECT count(*) FROM cab_trips) AS row_count,
+  CAST((SELECT count(*) FROM (DESCRIBE cab_trips)) AS INTEGER) AS column_count,
+  (SELECT count(*) FROM (SELECT DISTINCT {_TRIP_KEY} FROM cab_trips
+     WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+       AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)) AS distinct_trip_keys,
+  count(*) AS rows_after_dedupe,
+  (SELECT count(*) FROM cab_trips) - count(*) AS duplicates_removed,
+  min({_DURATION}) AS min_duration_minutes, max({_DURATION}) AS max_duration_minutes,
+  avg({_DURATION}) AS avg_duration_minutes
+FROM d
+"""
+
+_RAW_COLUMNS = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID",
+    "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+    "cbd_congestion_fee", "source_file",
+]
+
+NULL_PROFILE = "SELECT " + ", ".join(f"count(*) - count({c}) AS {c}" for c in _RAW_COLUMNS) + " FROM cab_trips"
+
+INVALID_TRIP_QUARANTINE = f"""
+WITH d AS (SELECT *, {_DURATION} AS dur FROM (SELECT DISTINCT * FROM cab_trips)),
+r AS (
+  SELECT CASE
+    WHEN trip_distance IS NULL OR total_amount IS NULL OR dur IS NULL THEN 'null_value'
+    WHEN trip_distance < 0 THEN 'negative_distance'
+    WHEN total_amount < 0 THEN 'negative_total'
+    WHEN dur < 0 OR dur > 1440 THEN 'duration_out_of_range' END AS reason
+  FROM d)
+SELECT reason, count(*) AS rejected_rows FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
+
 REFERENCE_SQL = {
     "trip_silver_build": SILVER_TRIPS,
     "fact_taxi_trips": FACT_TAXI_TRIPS,
@@ -195,4 +235,7 @@ REFERENCE_SQL = {
     "hourly_demand_by_borough": HOURLY_DEMAND_BY_BOROUGH,
     "airport_trip_share": AIRPORT_TRIP_SHARE,
     "out_of_period_trips": OUT_OF_PERIOD_TRIPS,
+    "trip_bronze_profile": TRIP_BRONZE_PROFILE,
+    "null_profile": NULL_PROFILE,
+    "invalid_trip_quarantine": INVALID_TRIP_QUARANTINE,
 }

@@ -7,9 +7,10 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from conftest import assert_matches_sql, data_dir, duckdb_result
 from strata.plans.trips import queries
 from strata.plans.trips.reference_sql import REFERENCE_SQL
+from strata.plans.trips.silver import rejected_trips
 
 TABLES = ["cab_trips", "cab_zones"]
 
@@ -32,6 +33,9 @@ QUERIES = {
     "airport_trip_share": queries.airport_trip_share_query,
     "out_of_period_trips": queries.out_of_period_trips_query,
     "trip_silver_build": queries.trip_silver_build_query,
+    "trip_bronze_profile": queries.trip_bronze_profile_query,
+    "null_profile": queries.null_profile_query,
+    "invalid_trip_quarantine": queries.invalid_trip_quarantine_query,
 }
 
 FOLDERS = ["sf0.01", "odd"]
@@ -44,3 +48,27 @@ def test_matches_reference(spark, folder, name):
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {folder} tables")
     assert_matches_sql(QUERIES[name](spark, tables_dir), tables_dir, REFERENCE_SQL[name], TABLES)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_key_count_within_five_percent(spark, folder):
+    tables_dir = os.path.join(data_dir(), folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
+    (row,) = queries.approx_trip_key_cardinality_query(spark, tables_dir).collect()
+    _, ((rows, exact),) = duckdb_result(
+        tables_dir,
+        "SELECT (SELECT count(*) FROM cab_trips), count(*) FROM (SELECT DISTINCT tpep_pickup_datetime, "
+        "tpep_dropoff_datetime, PULocationID, DOLocationID FROM cab_trips WHERE tpep_pickup_datetime IS NOT NULL "
+        "AND tpep_dropoff_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)",
+        TABLES,
+    )
+    assert row["row_count"] == rows
+    assert abs(row["approx_distinct_trip_keys"] - exact) <= 0.05 * exact
+
+
+def test_quarantine_keeps_rejected_rows_unchanged(spark, small_dir):
+    raw = spark.read.parquet(os.path.join(small_dir, "cab_trips.parquet"))
+    kept = rejected_trips(raw)
+    assert kept.columns == [*raw.columns, "reason"]
+    assert kept.drop("reason").subtract(raw).count() == 0
