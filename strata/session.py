@@ -17,8 +17,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting points at storage every executor can reach, and this function only reads it.
-    When it is unset (a local session, as in tests) one local folder is created per application and used as
-    the checkpoint folder too, so ``DataFrame.checkpoint`` works.
+    When it is unset in a local session (as in tests) one local folder is created per application and used as
+    the checkpoint folder too, so ``DataFrame.checkpoint`` works; on a cluster an unset value is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     app = sc.applicationId
     if app not in _local_roots:
         _local_roots[app] = tempfile.mkdtemp(prefix="strata-")
