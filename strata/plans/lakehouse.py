@@ -49,7 +49,7 @@ MAX_PARALLEL_ENTITIES = 6
 ENTITY_SCHEMA = (
     "entity string not null, source_path string not null, file_format string not null, delimiter string, "
     "header boolean, multiline boolean, null_value string, primary_key string, bronze_table string not null, "
-    "write_mode string not null, load_type string not null, is_active int not null"
+    "write_mode string not null, load_type string not null, is_active int not null, source_schema string"
 )
 COLUMN_SCHEMA = (
     "entity string, ordinal int, source_expr string, target_col string, data_type string, transform string, "
@@ -60,7 +60,9 @@ MODEL_SCHEMA = "model string, target_table string, sql_text string, inputs strin
 
 @dataclass(frozen=True)
 class EntitySpec:
-    """One landed source. ``primary_key`` holds comma-separated silver column names."""
+    """One landed source. ``primary_key`` holds comma-separated silver column names. ``source_schema`` is an
+    optional DDL schema for the reader: without it CSV is read as text and JSON schemas are inferred, which costs
+    one extra pass over the landing folder, so large JSON sources should declare it."""
 
     entity: str
     source_path: str
@@ -74,6 +76,7 @@ class EntitySpec:
     write_mode: str = "overwrite"
     load_type: str = "full"
     is_active: int = 1
+    source_schema: str | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -213,6 +216,7 @@ class Lakehouse:
             delimiter=spec.delimiter,
             multiline=spec.multiline,
             null_value=spec.null_value,
+            schema=spec.source_schema,
         )
 
     def ingest_entity(self, entity: str, batch_id: str | None = None) -> int:

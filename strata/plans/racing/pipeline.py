@@ -47,7 +47,7 @@ class RacingFrames:
     def landed(self, entity: str) -> DataFrame:
         e = self.spec(entity)
         return scan_source(self.spark, e.source_path, e.file_format, header=e.header, delimiter=e.delimiter,
-                           multiline=e.multiline, null_value=e.null_value)
+                           multiline=e.multiline, null_value=e.null_value, schema=e.source_schema)
 
     def bronze(self, entity: str) -> DataFrame:
         return with_lineage(self.landed(entity), self.batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """A Parquet file or folder with its own (footer) schema, or a declared one."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
@@ -24,8 +24,9 @@ def scan_csv_raw(
     delimiter: str | None = None,
     null_value: str | None = None,
     mode: str = "PERMISSIVE",
+    schema: str | StructType | None = None,
 ) -> DataFrame:
-    """CSV with every column read as text. A NULL ``header`` means no header; an empty delimiter or null token
+    """CSV with every column read as text, or with a declared ``schema``. A NULL ``header`` means no header; an empty delimiter or null token
     keeps Spark's default. Whitespace is kept exactly as landed."""
     reader = (
         spark.read.option("header", bool(header))
@@ -39,6 +40,8 @@ def scan_csv_raw(
         reader = reader.option("sep", delimiter)
     if null_value:
         reader = reader.option("nullValue", null_value)
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.csv(path)
 
 
@@ -50,14 +53,24 @@ def scan_csv_inferred(spark: SparkSession, uri: str, sep: str = ",", null_value:
     return reader.csv(uri)
 
 
-def scan_json_lines(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """One JSON object per line; the schema is inferred and nested objects stay structs."""
-    return spark.read.option("mode", mode).option("recursiveFileLookup", True).json(path)
+def _json_reader(spark: SparkSession, mode: str, schema: str | StructType | None):
+    reader = spark.read.option("mode", mode).option("recursiveFileLookup", True)
+    return reader.schema(schema) if schema is not None else reader
 
 
-def scan_json_multiline(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+def scan_json_lines(
+    spark: SparkSession, path: str, mode: str = "PERMISSIVE", schema: str | StructType | None = None
+) -> DataFrame:
+    """One JSON object per line; nested objects stay structs. Without a declared ``schema`` it is inferred,
+    which reads the files once more."""
+    return _json_reader(spark, mode, schema).json(path)
+
+
+def scan_json_multiline(
+    spark: SparkSession, path: str, mode: str = "PERMISSIVE", schema: str | StructType | None = None
+) -> DataFrame:
     """JSON documents (an object or an array of objects per file) that span lines."""
-    return spark.read.option("multiLine", True).option("mode", mode).option("recursiveFileLookup", True).json(path)
+    return _json_reader(spark, mode, schema).option("multiLine", True).json(path)
 
 
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
@@ -71,16 +84,20 @@ def scan_source(
     delimiter: str | None = None,
     multiline: bool | None = None,
     null_value: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Read a landing file or folder by its configured format (case ignored): CSV as text, JSON (lines or
-    multi-line), or Parquet with its own schema. Other formats raise ``ValueError``."""
+    multi-line), or Parquet with its own schema; a DDL ``schema`` replaces text columns or inference. Other
+    formats raise ``ValueError``."""
     fmt = (file_format or "").strip().lower()
+    declared = schema.strip() if schema and schema.strip() else None
     if fmt == "parquet":
-        return scan_parquet(spark, path)
+        return scan_parquet(spark, path, declared)
     if fmt == "csv":
-        return scan_csv_raw(spark, path, header=header, delimiter=delimiter, null_value=null_value)
+        return scan_csv_raw(spark, path, header=header, delimiter=delimiter, null_value=null_value, schema=declared)
     if fmt == "json":
-        return scan_json_multiline(spark, path) if multiline else scan_json_lines(spark, path)
+        scan = scan_json_multiline if multiline else scan_json_lines
+        return scan(spark, path, schema=declared)
     raise ValueError(f"unsupported source format {file_format!r}; expected one of {SUPPORTED_FORMATS}")
 
 
