@@ -142,6 +142,20 @@ SELECT season, driver_id, points, wins, podiums,
 FROM per_driver
 """
 
+DRIVER_CAREER_SUMMARY_REFERENCE_SQL = SILVER_CTE + """
+, per_driver AS (
+  SELECT driver_id, min(season) AS first_season, max(season) AS last_season, count(DISTINCT season) AS seasons,
+         count(*) FILTER (WHERE session_type = 'RACE') AS race_entries,
+         count(*) FILTER (WHERE session_type = 'SPRINT') AS sprint_entries,
+         count(*) FILTER (WHERE session_type = 'RACE' AND is_win) AS wins,
+         count(*) FILTER (WHERE session_type = 'RACE' AND is_podium) AS podiums,
+         coalesce(sum(CAST(points AS DOUBLE)), 0.0) AS points
+  FROM fact GROUP BY driver_id)
+SELECT p.driver_id, d.driver_name, p.first_season, p.last_season, p.seasons, p.race_entries, p.sprint_entries,
+       p.wins, p.podiums, p.points
+FROM per_driver AS p LEFT JOIN drivers AS d ON p.driver_id = d.driver_id
+"""
+
 CONSTRUCTOR_SEASON_STANDINGS_REFERENCE_SQL = SILVER_CTE + """
 , per_team AS (
   SELECT season, constructor_id, coalesce(sum(CAST(points AS DOUBLE)), 0.0) AS points,
@@ -177,6 +191,7 @@ REFERENCE_SQL = {
     "dim_drivers": DIM_DRIVERS_REFERENCE_SQL,
     "fact_session_results": FACT_SESSION_RESULTS_REFERENCE_SQL,
     "driver_season_standings": DRIVER_SEASON_STANDINGS_REFERENCE_SQL,
+    "driver_career_summary": DRIVER_CAREER_SUMMARY_REFERENCE_SQL,
     "constructor_season_standings": CONSTRUCTOR_SEASON_STANDINGS_REFERENCE_SQL,
     "podiums_by_region": PODIUMS_BY_REGION_REFERENCE_SQL,
     "circuit_usage": CIRCUIT_USAGE_REFERENCE_SQL,

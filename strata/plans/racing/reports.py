@@ -42,6 +42,36 @@ def constructor_season_standings(fact: DataFrame) -> DataFrame:
     return per_team.withColumn("season_rank", _rank_in_season())
 
 
+def driver_career_summary(fact: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per driver over every season: first and last season, seasons raced, race and sprint entries, race wins
+    and podiums, and points over races and sprints, with the driver's name.
+
+    Aggregated per (driver, season) first and then per driver, so no distinct-count expansion is needed and a
+    driver with many entries meets only partial aggregates. The silver driver table has one row per driver id,
+    so the name join keeps one row per driver; it is broadcast only when its size is proven small.
+    """
+    race = F.col("session_type") == RACE
+    per_season = fact.groupBy("driver_id", "season").agg(
+        F.count_if(race).alias("race_entries"),
+        F.count_if(~race).alias("sprint_entries"),
+        F.count_if(race & F.col("is_win")).alias("wins"),
+        F.count_if(race & F.col("is_podium")).alias("podiums"),
+        F.sum(F.col("points").cast("double")).alias("points"),
+    )
+    per_driver = per_season.groupBy("driver_id").agg(
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.count(F.lit(1)).alias("seasons"),
+        *[F.sum(c).alias(c) for c in ("race_entries", "sprint_entries", "wins", "podiums")],
+        F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"),
+    )
+    names = drivers.select("driver_id", "driver_name")
+    return join_lookup(per_driver, names, "driver_id", "left").select(
+        "driver_id", "driver_name", "first_season", "last_season", "seasons", "race_entries", "sprint_entries",
+        "wins", "podiums", "points",
+    )
+
+
 def podiums_by_region(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
     """Race podium rows per driver nationality region (NULL for unlisted nationalities or unknown drivers);
     a driver whose nationality has two regions counts in both. The driver dimension is broadcast only when

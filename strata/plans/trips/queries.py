@@ -105,6 +105,11 @@ def kpis_by_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpis_by_date(fact_taxi_trips(published), dim_date(published))
 
 
+def zone_daily_revenue_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup zone and date, with trailing seven-day sums."""
+    return reports.zone_daily_revenue_trend(_fact(spark, tables_dir), dim_zone(_zones(spark, tables_dir)))
+
+
 def tip_percentage_by_payment_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean tip percentage and trips per payment method and pickup hour."""
     published = _published(spark, tables_dir)

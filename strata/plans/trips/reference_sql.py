@@ -129,6 +129,18 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS date, dayname(CAST(tpep_pickup_date
 FROM ({FACT_TAXI_TRIPS}) GROUP BY 1, 2, 3
 """
 
+ZONE_DAILY_REVENUE_TREND = f"""
+WITH f AS ({FACT_TAXI_TRIPS}), z AS ({DIM_ZONE}),
+d AS (
+  SELECT PULocationID AS location_id, CAST(tpep_pickup_datetime AS DATE) AS date, count(*) AS trip_count,
+    sum(total_amount) AS total_revenue
+  FROM f GROUP BY 1, 2)
+SELECT d.location_id, z.borough, z.zone, d.date, d.trip_count, d.total_revenue,
+  sum(d.trip_count) OVER w AS trailing_trip_count, sum(d.total_revenue) OVER w AS trailing_revenue
+FROM d LEFT JOIN z ON d.location_id = z.location_id
+WINDOW w AS (PARTITION BY d.location_id ORDER BY d.date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
 TIP_PERCENTAGE_BY_PAYMENT_HOUR = f"""
 SELECT {_PAYMENT_LABEL} AS payment_method, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
   count(*) AS trip_count, avg(tip_percentage) AS avg_tip_percentage
@@ -228,6 +240,7 @@ REFERENCE_SQL = {
     "kpis_by_zone": KPIS_BY_ZONE,
     "kpis_by_date": KPIS_BY_DATE,
     "tip_percentage_by_payment_hour": TIP_PERCENTAGE_BY_PAYMENT_HOUR,
+    "zone_daily_revenue_trend": ZONE_DAILY_REVENUE_TREND,
     "vendor_monthly_revenue": VENDOR_MONTHLY_REVENUE,
     "zone_pair_flows": ZONE_PAIR_FLOWS,
     "trip_id_repeats": TRIP_ID_REPEATS,

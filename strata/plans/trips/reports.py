@@ -6,7 +6,7 @@ dimension it needs, so the join sees one row per group instead of one per trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.profile import approx_key_cardinality, null_profile
@@ -70,6 +70,30 @@ def kpis_by_date(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return per_date.join(days, "date", "left").select("date", "day_name", "is_weekend", *KPI_COLUMNS)
 
 
+def zone_daily_revenue_trend(fact: DataFrame, zones: DataFrame, days: int = 7) -> DataFrame:
+    """Trips and revenue per pickup zone and pickup date, with the trips and revenue of the trailing ``days``
+    calendar days (the date itself and the days before it that the zone saw) and the zone's names.
+
+    Trips are aggregated per (zone, date) first, so each zone's window partition holds one row per date, not
+    one per trip: a zone with a third of all trips is no larger there than any other. The trailing frame is a
+    range over day numbers, so missing dates count as zero rather than shifting the frame.
+    """
+    per_day = fact.groupBy(
+        F.col("PULocationID").alias("location_id"), F.to_date("tpep_pickup_datetime").alias("date")
+    ).agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
+    trailing = Window.partitionBy("location_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    trend = per_day.select(
+        "*",
+        F.sum("trip_count").over(trailing).alias("trailing_trip_count"),
+        F.sum("total_revenue").over(trailing).alias("trailing_revenue"),
+    )
+    names = bounded_broadcast(zones.select("location_id", "borough", "zone"))
+    return trend.join(names, "location_id", "left").select(
+        "location_id", "borough", "zone", "date", "trip_count", "total_revenue", "trailing_trip_count",
+        "trailing_revenue",
+    )
+
+
 def tip_percentage_by_payment_hour(fact: DataFrame, payments: DataFrame) -> DataFrame:
     """Trip count and mean tip percentage per payment method label and pickup hour.
 

@@ -25,6 +25,7 @@ QUERIES = {
     "kpis_by_zone": queries.kpis_by_zone_query,
     "kpis_by_date": queries.kpis_by_date_query,
     "tip_percentage_by_payment_hour": queries.tip_percentage_by_payment_hour_query,
+    "zone_daily_revenue_trend": queries.zone_daily_revenue_trend_query,
     "vendor_monthly_revenue": queries.vendor_monthly_revenue_query,
     "zone_pair_flows": queries.zone_pair_flows_query,
     "trip_id_repeats": queries.trip_id_repeats_query,
