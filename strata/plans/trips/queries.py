@@ -110,6 +110,11 @@ def zone_daily_revenue_trend_query(spark: SparkSession, tables_dir: str) -> Data
     return reports.zone_daily_revenue_trend(_fact(spark, tables_dir), dim_zone(_zones(spark, tables_dir)))
 
 
+def trip_duration_percentiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile trip duration per pickup borough and hour, from silver trips."""
+    return reports.trip_duration_percentiles(_silver(spark, tables_dir))
+
+
 def tip_percentage_by_payment_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean tip percentage and trips per payment method and pickup hour."""
     published = _published(spark, tables_dir)

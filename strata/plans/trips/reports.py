@@ -94,6 +94,29 @@ def zone_daily_revenue_trend(fact: DataFrame, zones: DataFrame, days: int = 7) -
     )
 
 
+DURATION_PERCENTILES = (0.5, 0.9, 0.99)
+PERCENTILE_ACCURACY = 10_000
+
+
+def trip_duration_percentiles(
+    silver: DataFrame, percentiles: tuple[float, ...] = DURATION_PERCENTILES, accuracy: int = PERCENTILE_ACCURACY
+) -> DataFrame:
+    """Trips and duration quantiles (``p50_duration_minutes`` and so on) per pickup borough and pickup hour.
+
+    Quantiles come from Spark's mergeable quantile sketch: each task summarises its rows and only the summaries
+    are shuffled, so a borough holding a third of all trips never gathers its durations in one task. Each value
+    is an observed duration whose rank is within ``n / accuracy`` of the exact quantile's rank in its group.
+    """
+    names = [f"p{round(p * 100):d}_duration_minutes" for p in percentiles]
+    sketch = F.percentile_approx("trip_duration_minutes", list(percentiles), accuracy)
+    per_group = silver.groupBy("pickup_borough", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trip_count"), sketch.alias("q")
+    )
+    return per_group.select(
+        "pickup_borough", "pickup_hour", "trip_count", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]
+    )
+
+
 def tip_percentage_by_payment_hour(fact: DataFrame, payments: DataFrame) -> DataFrame:
     """Trip count and mean tip percentage per payment method label and pickup hour.
 

@@ -73,3 +73,32 @@ def test_quarantine_keeps_rejected_rows_unchanged(spark, small_dir):
     kept = rejected_trips(raw)
     assert kept.columns == [*raw.columns, "reason"]
     assert kept.drop("reason").subtract(raw).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_duration_percentiles_within_rank_bound(spark, folder):
+    """Every sketch quantile is an observed duration whose rank in its group's exact sorted durations is within
+    the sketch's rank bound of the requested rank."""
+    from strata.plans.trips.reports import DURATION_PERCENTILES, PERCENTILE_ACCURACY
+
+    tables_dir = os.path.join(data_dir(), folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
+    got = queries.trip_duration_percentiles_query(spark, tables_dir).collect()
+    sql = ("SELECT pickup_borough, CAST(pickup_hour AS INTEGER) AS h, list(trip_duration_minutes ORDER BY "
+           f"trip_duration_minutes) FROM ({REFERENCE_SQL['trip_silver_build']}) GROUP BY 1, 2")
+    _, rows = duckdb_result(tables_dir, sql, TABLES)
+    exact = {(b, h): v for b, h, v in rows}
+    assert len(got) == len(exact)
+    for row in got:
+        values = exact[(row["pickup_borough"], row["pickup_hour"])]
+        n = len(values)
+        assert row["trip_count"] == n
+        for p in DURATION_PERCENTILES:
+            x = row[f"p{round(p * 100):d}_duration_minutes"]
+            assert x in values
+            below = sum(v < x for v in values)
+            at_most = sum(v <= x for v in values)
+            target = p * n
+            slack = n / PERCENTILE_ACCURACY + 1
+            assert below - slack <= target <= at_most + slack, (row, p)
