@@ -26,6 +26,7 @@ from strata.plans.trips.jobs import (
 )
 from strata.plans.trips.silver import published_trips, rejected_trips, silver_trips
 from strata.session import run_dir
+from strata.sinks.files import write_partitioned
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -174,7 +175,7 @@ def approx_trip_key_cardinality_query(spark: SparkSession, tables_dir: str) -> D
 def invalid_trip_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows the validity filter rejects, with their reason, to a quarantine table; count per reason."""
     path = os.path.join(run_dir(spark, "trip-quarantine"), "quarantine")
-    rejected_trips(_raw(spark, tables_dir)).write.mode("overwrite").partitionBy("reason").parquet(path)
+    write_partitioned(rejected_trips(_raw(spark, tables_dir)), path, ["reason"])
     return reports.rejected_trip_counts(spark.read.parquet(path))
 
 

@@ -14,16 +14,26 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def clustered_for_write(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows grouped by the partition columns before a partitioned write, through a rebalance.
+
+    Each task then writes few files per partition value instead of one per value it happens to hold. Unlike a
+    hash repartition on the same columns, adaptive execution splits a value too large for one task (a month
+    holding a third of all rows) into pieces of the advisory partition size and merges small values, so no
+    single task writes a whole month.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
-    """Replace a dataset partitioned by ``cols``. Rows are clustered by partition first, so each task writes
-    few files per partition instead of one file per partition it happens to hold."""
-    df.repartition(*[F.col(c) for c in cols]).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    """Replace a dataset partitioned by ``cols``, clustered by ``clustered_for_write``."""
+    clustered_for_write(df, cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def write_periods(df: DataFrame, path: str, cols: Sequence[str] = ("year", "month")) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite); others stay untouched."""
     (
-        df.repartition(*[F.col(c) for c in cols])
+        clustered_for_write(df, cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
