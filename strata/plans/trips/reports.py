@@ -55,10 +55,20 @@ def kpis_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def kpis_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Metrics per pickup zone (role ``pickup``) and per drop-off zone (role ``dropoff``), with zone names."""
-    pickup = fact.groupBy(F.col("PULocationID").alias("location_id")).agg(*kpi_aggregates())
-    dropoff = fact.groupBy(F.col("DOLocationID").alias("location_id")).agg(*kpi_aggregates())
-    both = pickup.withColumn("role", F.lit("pickup")).unionByName(dropoff.withColumn("role", F.lit("dropoff")))
+    """Metrics per pickup zone (role ``pickup``) and per drop-off zone (role ``dropoff``), with zone names.
+
+    Each trip is read once and emits one (role, zone) row per role, so the fact (and the deduplication behind
+    it) is computed once rather than once per role; map-side partial aggregation folds the two rows per trip
+    into at most two rows per zone and task before the shuffle.
+    """
+    roles = F.explode(
+        F.array(
+            F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")),
+            F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id")),
+        )
+    )
+    per_role = fact.select(roles.alias("_r"), *_MEANS.values(), "total_amount").select("_r.*", "*").drop("_r")
+    both = per_role.groupBy("role", "location_id").agg(*kpi_aggregates())
     names = bounded_broadcast(zones.select("location_id", "borough", "zone"))
     return both.join(names, "location_id", "left").select("role", "location_id", "borough", "zone", *KPI_COLUMNS)
 
