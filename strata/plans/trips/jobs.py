@@ -134,11 +134,32 @@ def done_periods(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == "SUCCESS").select("year", "month").distinct()
 
 
+def pending_files(raw: DataFrame, ledger: DataFrame) -> dict[tuple[int, int], list[str]]:
+    """The source files of each period present in the raw rows and not yet loaded, by ascending period.
+
+    Only the distinct file names reach the driver (one small row per monthly file). Files whose name carries no
+    period cannot be placed in a period partition and are never pending.
+    """
+    files = with_source_period(raw.select("source_file").distinct()).where(
+        F.col("year").isNotNull() & F.col("month").isNotNull()
+    )
+    pending = files.join(done_periods(ledger), ["year", "month"], "left_anti").orderBy("year", "month", "source_file")
+    out: dict[tuple[int, int], list[str]] = {}
+    for r in pending.collect():
+        out.setdefault((r["year"], r["month"]), []).append(r["source_file"])
+    return out
+
+
 def pending_periods(raw: DataFrame, ledger: DataFrame) -> list[tuple[int, int]]:
-    """Source periods present in the raw files and not yet loaded, ascending (one small row per period)."""
-    periods = with_source_period(raw.select("source_file").distinct()).select("year", "month").distinct()
-    pending = periods.join(done_periods(ledger), ["year", "month"], "left_anti").orderBy("year", "month")
-    return [(r["year"], r["month"]) for r in pending.collect()]
+    """Source periods present in the raw files and not yet loaded, ascending."""
+    return list(pending_files(raw, ledger))
+
+
+def rows_of_files(raw: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Raw rows of the given source files with their source period. The file test is a plain ``IN`` on the
+    column, so the Parquet scan can skip row groups (and whole files) of other periods instead of reading
+    everything and testing a period parsed from each row."""
+    return with_source_period(raw.where(F.col("source_file").isin(list(files))))
 
 
 def init_ledger(spark: SparkSession, lake: TripLakehouse, initial: DataFrame | None = None) -> None:
@@ -174,12 +195,13 @@ def ingest_new_periods(raw: DataFrame, lake: TripLakehouse) -> DataFrame:
     partition (including a partial one left by a stopped run) and done periods stay as they were.
     """
     spark = raw.sparkSession
-    pending = pending_periods(raw, read_ledger(spark, lake))
+    files = pending_files(raw, read_ledger(spark, lake))
+    pending = list(files)
     schema = StructType([StructField("year", IntegerType()), StructField("month", IntegerType()),
                          StructField("rows_loaded", StringType())])
     if not pending:
         return spark.createDataFrame([], schema).select("year", "month", F.col("rows_loaded").cast("bigint"))
-    rows = with_source_period(raw).where(_in_periods(pending))
+    rows = rows_of_files(raw, [f for group in files.values() for f in group])
     write_periods(rows, lake.bronze)
     mark_loaded(spark, lake, pending)
     loaded = spark.read.parquet(lake.bronze).where(_in_periods(pending))
@@ -193,11 +215,10 @@ def backfill_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> D
     Returns (year, month, bronze_rows, silver_rows, fact_rows) for the processed periods.
     """
     spark = raw.sparkSession
-    pending = pending_periods(raw, read_ledger(spark, lake))
-    with_period = with_source_period(raw)
+    pending = pending_files(raw, read_ledger(spark, lake))
     results = []
-    for year, month in pending:
-        period_raw = with_period.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
+    for (year, month), files in pending.items():
+        period_raw = rows_of_files(raw, files).drop("year", "month")
         write_period(period_raw, lake.bronze, year, month)
         bronze = spark.read.parquet(os.path.join(lake.bronze, f"year={year}", f"month={month}"))
         cleaned = clean_trips(bronze, zones).select(*PUBLISHED_COLUMNS)
