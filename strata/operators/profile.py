@@ -1,8 +1,9 @@
-"""Profiling aggregates: shape, key cardinality, NULL counts, numeric ranges and partition counts."""
+"""Profiling aggregates: shape, key cardinality, NULL counts, numeric ranges, partition counts and row-count
+reconciliation between two copies of a set of tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +51,25 @@ def numeric_summary(df: DataFrame, col: Column | str, prefix: str) -> DataFrame:
 def partition_counts(df: DataFrame, cols: Sequence[str], name: str = "row_count") -> DataFrame:
     """Rows per value of the partition columns."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+
+
+def table_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One row per named table: ``table_name`` and its row count as column ``name``. Each count is a partial and
+    final aggregate, so only one number per task is shuffled."""
+    out: DataFrame | None = None
+    for table, df in tables.items():
+        count = df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(table).alias("table_name"), name)
+        out = count if out is None else out.unionByName(count)
+    if out is None:
+        raise ValueError("table_counts needs at least one table")
+    return out
+
+
+def reconcile_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Compare two ``(table_name, <count>)`` frames by table name: both counts and ``counts_match``. A table on
+    one side only is kept, with a NULL count on the other side, and does not match."""
+    (left,) = [c for c in expected.columns if c != "table_name"]
+    (right,) = [c for c in actual.columns if c != "table_name"]
+    return expected.join(actual, "table_name", "full").withColumn(
+        "counts_match", F.coalesce(F.col(left) == F.col(right), F.lit(False))
+    )

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from strata.sinks.files import publish_dataset, write_parquet, write_partitioned, write_period, write_periods
+from strata.operators.profile import reconcile_counts, table_counts
 from strata.sources.catalog import register_views
+from strata.sources.files import query_files
 from strata.plans.trips.gold import GOLD_TABLES, fact_taxi_trips, gold_tables
 from strata.plans.trips.silver import PUBLISHED_COLUMNS, SILVER_COLUMNS, clean_trips, with_source_period
 
@@ -114,16 +116,7 @@ def build_gold(spark: SparkSession, zones: DataFrame, lake: TripLakehouse, perio
 
 def gold_counts(spark: SparkSession, lake: TripLakehouse) -> DataFrame:
     """Row count of each written gold table, read back from storage."""
-    counts = [
-        spark.read.parquet(lake.gold(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in GOLD_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return table_counts({name: spark.read.parquet(lake.gold(name)) for name in GOLD_TABLES}, "row_count")
 
 
 # ---------------------------------------------------------------- period ledger and loads
@@ -301,19 +294,6 @@ def publish_and_reconcile(spark: SparkSession, lake: TripLakehouse, view_schema:
         manifest = manifest.unionByName(m)
     write_parquet(manifest.coalesce(1), os.path.join(lake.root, "serving_manifest"))
     register_views(spark, served_paths, view_schema)
-    built = _union_counts([(name, spark.read.parquet(lake.gold(name))) for name in GOLD_TABLES], "built_rows")
-    served = _union_counts(
-        [(name, spark.sql(f"SELECT * FROM parquet.`{lake.served(name).replace('`', '``')}`")) for name in GOLD_TABLES],
-        "served_rows",
-    )
-    return built.join(served, "table_name", "full").withColumn(
-        "counts_match", F.coalesce(F.col("built_rows") == F.col("served_rows"), F.lit(False))
-    )
-
-
-def _union_counts(tables: Sequence[tuple[str, DataFrame]], name: str) -> DataFrame:
-    out: DataFrame | None = None
-    for table, df in tables:
-        count = df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(table).alias("table_name"), name)
-        out = count if out is None else out.unionByName(count)
-    return out
+    built = table_counts({name: spark.read.parquet(lake.gold(name)) for name in GOLD_TABLES}, "built_rows")
+    served = table_counts({name: query_files(spark, lake.served(name)) for name in GOLD_TABLES}, "served_rows")
+    return reconcile_counts(built, served)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from strata.operators.profile import table_counts
 from strata.plans.warehouse import reports, star
 from strata.session import run_dir
 from strata.sinks.tables import export_tables
@@ -62,16 +62,7 @@ def trip_warehouse_build_query(spark: SparkSession, tables_dir: str) -> DataFram
     root = run_dir(spark, "trip-warehouse")
     trips = _numbered(spark, tables_dir)
     locations = export_tables(star.star_tables(trips), "warehouse", root)
-    counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, path in locations.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return table_counts({name: spark.read.parquet(path) for name, path in locations.items()}, "row_count")
 
 
 def top_pickup_locations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
