@@ -225,9 +225,13 @@ def typed_results(landed: DataFrame) -> DataFrame:
 
 def results_incremental_upsert(spark: SparkSession, landing: str, regions: DataFrame) -> DataFrame:
     """Load landed results in landing-decade batches after the stored watermark, upserting by business key;
-    a second run finds nothing new. Returns the final table."""
+    a second run finds nothing new. Returns the final table.
+
+    The table is partitioned by season, so a batch rewrites only the seasons it brings results for."""
     f = RacingFrames(spark, config.entity_specs(landing), regions)
-    table = IncrementalTable(spark, run_dir(spark, "results-upsert"), config.keys_of("results"), "landed_at")
+    table = IncrementalTable(
+        spark, run_dir(spark, "results-upsert"), config.keys_of("results"), "landed_at", partition_cols=["season"]
+    )
     source = typed_results(f.landed("results"))
     decade = F.floor(F.year("landed_at") / RESULT_BATCH_YEARS)
     table.run(source, decade)
