@@ -77,6 +77,8 @@ def mix_sources(
     targets = targets.withColumn("whole", whole)
     targets = targets.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
 
+    # small tables per source are written first: Spark then knows their size and need not shuffle all rows by source
+    targets = written(targets, "targets")
     first = written(_fill(rows, targets.select("source", "budget"), 1.0), "mixing")
     used = first.groupBy("source").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("used"))
     targets = written(_with_source(targets, used), "targets")
@@ -111,8 +113,8 @@ def _fill(rows: DataFrame, budgets: DataFrame, fitting: float) -> DataFrame:
         .groupBy("source")
         .agg(F.min(F.struct("bin", (F.col("through") - F.col("words")).alias("before"))).alias("end"))
     )
-    placed = _with_source(fits.drop("of_source"), ends, "left")
-    in_order = Window.partitionBy("source").orderBy("order", "doc_id", "size")
+    placed = _with_source(fits.drop("of_source"), written(ends, "ends"), "left")
+    in_order = Window.partitionBy("source", "bin").orderBy("order", "doc_id", "size")
     upto = F.col("end.before") + F.sum("size").over(in_order)
     at_end = F.coalesce(F.col("fits") & (F.col("bin") == F.col("end.bin")), F.lit(False))
     sorted_part = placed.where(at_end).withColumn("chosen", upto - F.col("size") * (1 - fitting) <= F.col("budget"))
