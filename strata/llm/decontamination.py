@@ -7,6 +7,7 @@ compared, and a stretch that agrees in most words is an overlap.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -19,6 +20,12 @@ from pyspark.sql import functions as F
 #: Positions of a window of eight words that each seed looks at.
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
 SPAN = 8
+_WORD = re.compile(r"\w+")
+
+
+def _words(text: str | None) -> list[str]:
+    """Words without case and punctuation, so that passages in decorated or upper-case text are found."""
+    return _WORD.findall((text or "").casefold())
 
 
 class SeedIndex:
@@ -27,8 +34,8 @@ class SeedIndex:
     def __init__(self, items: list[tuple[int | None, str]], stretch: int, agreeing: float):
         self.stretch, self.agreeing = stretch, agreeing
         self.item_ids = [i for i, _ in items]
-        words = [text.encode().lower().split() for _, text in items]
-        self.vocabulary: dict[bytes, int] = {}
+        words = [_words(text) for _, text in items]
+        self.vocabulary: dict[str, int] = {}
         codes = [[self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in item] for item in words]
         self.starts = np.cumsum([0, *map(len, codes)])
         self.codes = np.array([c for item in codes for c in item], np.int64)
@@ -44,9 +51,9 @@ class SeedIndex:
     def _hash(self, codes: np.ndarray, places: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
         return reduce(np.add, (codes[places + k] * self.factors[k] for k in mask))
 
-    def overlaps(self, text: bytes | None) -> list[tuple[int | None, int, int, int]]:
+    def overlaps(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """(item_id, first word in the text, words compared, words equal) of the best overlap with each item."""
-        words = (text or b"").lower().split()
+        words = _words(text)
         if len(words) < SPAN or not len(self.codes):
             return []
         codes = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
@@ -97,7 +104,7 @@ def benchmark_overlaps(
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Returns (doc_id, item_id,
     first_word, words, equal_words): the best stretch of each document and item that agrees in at least ``agreeing`` of
-    ``stretch`` consecutive words, or of the whole item if that is shorter. Words are compared in lower case (A-Z). Null
+    ``stretch`` consecutive words, or of the whole item if that is shorter. Words are runs of letters and digits, compared without case. Null
     texts and items of fewer than eight words overlap with nothing. Repeated documents and items give repeated rows;
     empty tables give an empty result.
 
@@ -114,7 +121,7 @@ def benchmark_overlaps(
 
         return rows.mapInArrow(run, "doc_id long, item_id long, first_word long, words long, equal_words long")
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
     return reduce(DataFrame.union, map(search, _indexes(benchmark, stretch, agreeing, block_bytes)))
 
 
@@ -126,8 +133,8 @@ def without_benchmark(
     def clean(rows: DataFrame, index: SeedIndex) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = map(pa.Scalar.as_py, batch.column("text"))
-                yield batch.filter(pa.array([t is None or not index.overlaps(t.encode()) for t in texts], pa.bool_()))
+                texts = (t.as_py() for t in batch.column("text"))
+                yield batch.filter(pa.array([t is None or not index.overlaps(t) for t in texts], pa.bool_()))
 
         return rows.mapInArrow(run, docs.schema)
 
