@@ -117,6 +117,7 @@ def keep_representatives(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     grouped = near_duplicates(docs, shingle_words, max_bits)
     gone = grouped.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("gone_id")).distinct()
+    gone = written(gone, "copies")
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
 
 
