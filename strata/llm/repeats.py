@@ -118,6 +118,8 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only:
     each = written(_segments(docs, scheme), "segments")
     again = each.groupBy("anchor").agg(F.count("*").alias("times"), F.min("doc").alias("lo"), F.max("doc").alias("hi"))
     again = again.where("lo < hi" if earlier_only else "times > 1").select("anchor")
+    # written first: an aggregate inside the join's stage would keep a frequent anchor in one task
+    again = written(again, "anchors")
     each = written(each.join(again, "anchor"), "recurring")
 
     place = F.min(F.struct("row", "first", "last")).alias("place")
