@@ -44,7 +44,7 @@ def repeated_intervals(segments: list[np.ndarray], times: np.ndarray, length: in
     return runs_of(np.zeros(len(owner), np.int64), owner, occurrences[interval] > 1)
 
 
-def without_repeated_strings(docs: DataFrame, length: int = 400, block: int = 50) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, length: int = 400, block: int = 100) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else, in any document.
 
     ``docs`` needs doc_id and text; other columns are ignored. Texts are taken as UTF-8 bytes; null is empty. Occurrences may
