@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TEXT_TYPES = {"string", "varchar", "char"}
+DATE_TEXT = r"^[0-9]{4}(-[0-9]{2}-[0-9]{2})?\z"
 
 
 def title_case(col: Column | str) -> Column:
@@ -37,18 +38,21 @@ TRANSFORMS = {
 def cast_column(col: Column | str, data_type: str, on_error: str = "null", trim: bool = True) -> Column:
     """Cast to a configured type (string, int, float, double, date, timestamp, or any Spark type string).
 
-    Text read into numbers and dates is trimmed first (``trim``). With ``on_error="null"`` text that does not parse
+    Only text is trimmed first (``trim``); numbers and timestamps are cast as they are. Dates in text are ``yyyy-MM-dd``, or
+    ``yyyy`` for 1 January. With ``on_error="null"`` text that does not parse
     becomes NULL; with ``"fail"`` it raises at run time (ANSI cast).
     """
     c = F.col(col) if isinstance(col, str) else col
     kind = data_type.strip().lower()
     if kind in _TEXT_TYPES:
         return c.cast("string")
-    source = F.trim(c) if trim else c
+    is_text = F.typeof(c).isin("string")
+    text = F.trim(c) if trim else c.cast("string")
     if on_error == "null":
-        return source.try_cast(kind)
+        known = text.rlike(DATE_TEXT) if kind == "date" else F.lit(True)
+        return F.when(is_text, F.when(known, text.try_cast(kind))).otherwise(c.try_cast(kind))
     if on_error == "fail":
-        return source.cast(kind)
+        return F.when(is_text, text.cast(kind)).otherwise(c.cast(kind))
     raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
 
 

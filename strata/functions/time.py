@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
 # The one text layout accepted for exported trip times.
-EXACT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EXACT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Monthly trip files are named trips_YYYY-MM.parquet; the month in the name is the source period.
 PERIOD_PATTERN = r"([0-9]{4})-([0-9]{2})"

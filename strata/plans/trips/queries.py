@@ -91,8 +91,7 @@ def trip_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpis_by_payment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip metrics per payment code with its method label."""
-    published = _published(spark, tables_dir)
-    return reports.kpis_by_payment(fact_taxi_trips(published), dim_payment(published))
+    return reports.kpis_by_payment(_fact(spark, tables_dir))
 
 
 def kpis_by_zone_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +101,7 @@ def kpis_by_zone_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpis_by_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip metrics per pickup date with day attributes."""
-    published = _published(spark, tables_dir)
-    return reports.kpis_by_date(fact_taxi_trips(published), dim_date(published))
+    return reports.kpis_by_date(_fact(spark, tables_dir))
 
 
 def zone_daily_revenue_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +116,7 @@ def trip_duration_percentiles_query(spark: SparkSession, tables_dir: str) -> Dat
 
 def tip_percentage_by_payment_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean tip percentage and trips per payment method and pickup hour."""
-    published = _published(spark, tables_dir)
-    return reports.tip_percentage_by_payment_hour(fact_taxi_trips(published), dim_payment(published))
+    return reports.tip_percentage_by_payment_hour(_fact(spark, tables_dir))
 
 
 def vendor_monthly_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:

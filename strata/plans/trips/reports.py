@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.codes import PAYMENT_METHODS, decode_with_default
+from strata.functions.time import calendar_names, is_weekend
 from strata.operators.profile import approx_key_cardinality, null_profile
 from strata.operators.star import bounded_broadcast
 from strata.plans.trips.silver import TRIP_KEY, rejected_trips, with_duration
@@ -46,12 +48,16 @@ def trip_kpis(fact: DataFrame) -> DataFrame:
     return fact.agg(*kpi_aggregates())
 
 
-def kpis_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
-    """Metrics per payment code, labelled from the payment dimension; codes sharing a label stay apart."""
+def payment_method() -> Column:
+    """The label that the payment dimension gives to ``payment_type``; no code, no label."""
+    label = decode_with_default("payment_type", PAYMENT_METHODS)
+    return F.when(F.col("payment_type").isNotNull(), label).alias("payment_method")
+
+
+def kpis_by_payment(fact: DataFrame) -> DataFrame:
+    """Metrics per payment code with its label; codes sharing a label stay apart. Labels are put on the result's rows."""
     per_code = fact.groupBy("payment_type").agg(*kpi_aggregates())
-    return per_code.join(bounded_broadcast(payments), "payment_type", "left").select(
-        "payment_type", "payment_method", *KPI_COLUMNS
-    )
+    return per_code.select("payment_type", payment_method(), *KPI_COLUMNS)
 
 
 def kpis_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -73,11 +79,11 @@ def kpis_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return both.join(names, "location_id", "left").select("role", "location_id", "borough", "zone", *KPI_COLUMNS)
 
 
-def kpis_by_date(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Metrics per pickup date, with day name and weekend flag from the date dimension."""
+def kpis_by_date(fact: DataFrame) -> DataFrame:
+    """Metrics per pickup date, with its day name and weekend flag."""
     per_date = fact.groupBy(F.to_date("tpep_pickup_datetime").alias("date")).agg(*kpi_aggregates())
-    days = bounded_broadcast(dates.select("date", "day_name", "is_weekend"))
-    return per_date.join(days, "date", "left").select("date", "day_name", "is_weekend", *KPI_COLUMNS)
+    day_name, _ = calendar_names(F.col("date"))
+    return per_date.select("date", day_name.alias("day_name"), is_weekend("date").alias("is_weekend"), *KPI_COLUMNS)
 
 
 def zone_daily_revenue_trend(fact: DataFrame, zones: DataFrame, days: int = 7) -> DataFrame:
@@ -127,7 +133,7 @@ def trip_duration_percentiles(
     )
 
 
-def tip_percentage_by_payment_hour(fact: DataFrame, payments: DataFrame) -> DataFrame:
+def tip_percentage_by_payment_hour(fact: DataFrame) -> DataFrame:
     """Trip count and mean tip percentage per payment method label and pickup hour.
 
     Aggregated per (code, hour) first; codes that share a label are then merged by summing counts and sums,
@@ -138,8 +144,7 @@ def tip_percentage_by_payment_hour(fact: DataFrame, payments: DataFrame) -> Data
         F.sum("tip_percentage").alias("tip_sum"),
         F.count("tip_percentage").alias("tip_n"),
     )
-    labelled = per_code.join(bounded_broadcast(payments), "payment_type", "left")
-    return labelled.groupBy("payment_method", "pickup_hour").agg(
+    return per_code.groupBy(payment_method(), "pickup_hour").agg(
         F.sum("n").alias("trip_count"),
         (F.sum("tip_sum") / F.sum("tip_n")).alias("avg_tip_percentage"),
     )

@@ -23,8 +23,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from strata.functions.time import epoch_seconds, period_of_file
-from strata.operators.clean import first_by
+from strata.functions.time import period_of_file
 
 # Declared schema of a monthly trip file.
 TRIP_FILE_SCHEMA = StructType(
@@ -53,10 +52,6 @@ TRIP_FILE_SCHEMA = StructType(
     ]
 )
 
-# Windows are dropped from state once the event time has moved a month past them.
-STATE_WATERMARK = "31 days"
-
-
 def read_trip_stream(
     spark: SparkSession, landing: str, schema: StructType = TRIP_FILE_SCHEMA, files_per_batch: int = 1
 ) -> DataFrame:
@@ -108,38 +103,32 @@ def in_file_month(trips: DataFrame) -> DataFrame:
 def hourly_zone_counts(trips: DataFrame) -> DataFrame:
     """Counts per pickup zone and pickup hour (``window_start``) of the rows inside their file's month.
 
-    The month filter runs before the watermark, so far-off pickups neither count nor move event time; the
-    watermark on the hour bounds the aggregation state.
+    Whether a row is late depends on the row alone, so files may land in any order and no watermark is needed.
     """
     pickup = F.col("tpep_pickup_datetime")
     hour_start = F.make_timestamp_ntz(
         F.year(pickup), F.month(pickup), F.dayofmonth(pickup), F.hour(pickup), F.lit(0), F.lit(0)
     )
-    hours = in_file_month(trips).select("PULocationID", hour_start.alias("window_start"))
-    # Watermarks need a zone-aware timestamp: the hour's wall clock read as UTC, one-to-one with window_start.
-    event = F.timestamp_seconds(epoch_seconds("window_start", TimestampNTZType())).alias("_event_hour")
     return (
-        hours.select("*", event)
-        .withWatermark("_event_hour", STATE_WATERMARK)
-        .groupBy("PULocationID", "window_start", "_event_hour")
+        in_file_month(trips)
+        .groupBy("PULocationID", hour_start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
-        .drop("_event_hour")
     )
 
 
 def count_hourly_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Stream hourly zone counts into ``output``. Each micro-batch writes the counts it changed to its own
-    ``batch_id=<n>`` folder, replacing that folder if the batch is replayed after a failure, so output is
-    idempotent; ``read_hourly_counts`` keeps each key's latest count."""
+    """Stream hourly zone counts into ``output``. Each micro-batch counts its own rows and writes them to its own
+    ``batch_id=<n>`` folder, replacing that folder if the batch is replayed after a failure, so no row counts twice;
+    ``read_hourly_counts`` adds the batches up."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        hourly_zone_counts(batch).write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
 
     writer = (
-        hourly_zone_counts(read_trip_stream(spark, landing))
-        .writeStream.outputMode("update")
+        read_trip_stream(spark, landing)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
@@ -149,10 +138,8 @@ def count_hourly_stream(
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Final counts: for each (PULocationID, window_start) the count written by the latest batch."""
-    updates = spark.read.parquet(output)
-    latest = first_by(updates, ["PULocationID", "window_start"], order_by=["batch_id"], descending=True)
-    return latest.select("PULocationID", "window_start", "trip_count")
+    """Final counts: for each (PULocationID, window_start) the sum over all batches."""
+    return spark.read.parquet(output).groupBy("PULocationID", "window_start").agg(F.sum("trip_count").alias("trip_count"))
 
 
 def bronze_file_counts(spark: SparkSession, bronze: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from strata.operators.specs import ColumnSpec, check_contract
 from strata.plans.lakehouse import Lakehouse
 from strata.plans.racing import config

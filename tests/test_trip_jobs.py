@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_rows
+from table_checks import assert_same_rows, data_dir, duckdb_rows
 from strata.plans.trips import queries
 from strata.plans.trips.jobs import (
     TripLakehouse,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, duckdb_rows
+from table_checks import data_dir, duckdb_rows
 from strata.plans.trips import queries
 from strata.plans.trips.jobs import TripLakehouse, build_gold, build_silver, publish_and_reconcile
 from strata.plans.trips.reference_sql import REFERENCE_SQL

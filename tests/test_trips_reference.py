@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir, duckdb_result
+from table_checks import assert_matches_sql, data_dir, duckdb_result
 from strata.plans.trips import queries
 from strata.plans.trips.reference_sql import REFERENCE_SQL
 from strata.plans.trips.silver import rejected_trips

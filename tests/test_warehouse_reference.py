@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql, assert_same_rows, data_dir
+from table_checks import assert_matches_sql, assert_same_rows, data_dir
 from strata.operators.star import with_dense_id
 from strata.plans.warehouse import queries, star
 from strata.plans.warehouse.reference_sql import REFERENCE_SQL
