@@ -3,7 +3,8 @@
 A text is a sequence of symbols (bytes or words). Of the short grams inside a window the one with the smallest hash is its
 anchor; equal windows have equal anchors at equal distances. Consecutive windows with one anchor form a segment, and only
 segments whose anchor occurs again can hold repeated windows. Equal segments are settled by counting. Where an anchor has
-different segments, one text of each is fetched and a solver compares their windows.
+different segments, one text of each is fetched and a solver compares their windows. Where a very common phrase has too many
+different segments for one task, their windows are hashed and counted instead.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import map_groups, written
@@ -107,13 +108,42 @@ def _segments(docs: DataFrame, scheme: Scheme) -> DataFrame:
 Solver = Callable[[list[np.ndarray], np.ndarray, np.ndarray], list[tuple[int, int, int, int]]]
 
 
-def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only: bool) -> DataFrame:
+def _counted(segments: DataFrame, scheme: Scheme) -> DataFrame:
+    """What a solver finds in ``segments`` (anchor, content, doc, times, codes), from counts of single windows.
+
+    No group is held in a task, however many segments share an anchor; each window costs a row.
+    """
+    kind = scheme.codes(b"x").dtype
+    names = ["anchor", "content", "doc", "times", "at", "window"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                hashes = [gram_hashes(np.frombuffer(c.as_py(), kind), scheme.window) for c in part.column("codes")]
+                sizes = [len(h) for h in hashes]
+                own = [np.repeat(part.column(n).to_numpy(), sizes) for n in names[:4]]
+                at = np.concatenate([np.arange(n) for n in sizes])
+                columns = [*own, at, np.concatenate(hashes).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    each = written(segments.mapInArrow(run, ", ".join(f"{n} long" for n in names)), "windows")
+    same = each.groupBy("anchor", "window").agg(F.min("doc").alias("source"), F.sum("times").alias("all"))
+    same = written(same.where("all > 1").drop("all"), "repeated")
+    found = each.join(same, ["anchor", "window"])
+    in_order = Window.partitionBy("anchor", "content", "source").orderBy("at")
+    found = found.withColumn("run", F.col("at") - F.row_number().over(in_order))
+    found = found.groupBy("anchor", "content", "source", "run").agg(F.min("at").alias("from"), F.max("at").alias("to"))
+    return found.select("anchor", "content", "from", "to", F.col("source").alias("doc"))
+
+
+def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only: bool, crowd: int = 4096) -> DataFrame:
     """Spans of repeated windows per text: (row, spans), spans being pairs of first and end symbol.
 
     A window counts if it also starts elsewhere, or with ``earlier_only`` if it starts in a document with a smaller id.
     ``solve`` gets the different segments around one anchor, with the smallest document and the number of occurrences
     of each. It returns (segment, first window, last window, smallest document) for runs of windows that occur at
-    least twice in all.
+    least twice in all. Anchors with more than ``crowd`` different segments are settled by counting their windows.
     """
     each = written(_segments(docs, scheme), "segments")
     again = each.groupBy("anchor").agg(F.count("*").alias("times"), F.min("doc").alias("lo"), F.max("doc").alias("hi"))
@@ -129,9 +159,6 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only:
     span = F.col("place.last") - F.col("place.first")
     settled = contents.where("kinds = 1").select("anchor", "content", F.lit(0).cast("long").alias("from"), span.alias("to"), "doc")
 
-    wanted = contents.where("kinds > 1").groupBy(F.col("place.row").alias("row"))
-    wanted = wanted.agg(F.collect_list(F.struct("anchor", "content", "doc", "times", "place.first", "place.last")).alias("wanted"))
-
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "content", "doc", "times"]
         for batch in batches:
@@ -142,8 +169,12 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only:
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], [*names, "codes"])
 
     texts = docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("text"))
-    fetched = texts.join(wanted, "row").select("text", "wanted")
-    fetched = fetched.mapInArrow(fetch, "anchor long, content long, doc long, times long, codes binary")
+
+    def fetched(chosen: DataFrame) -> DataFrame:
+        wanted = F.collect_list(F.struct("anchor", "content", "doc", "times", "place.first", "place.last")).alias("wanted")
+        rows = texts.join(chosen.groupBy(F.col("place.row").alias("row")).agg(wanted), "row").select("text", "wanted")
+        return rows.mapInArrow(fetch, "anchor long, content long, doc long, times long, codes binary")
+
     kind = scheme.codes(b"x").dtype
 
     def compare(group: dict[str, np.ndarray]) -> dict[str, np.ndarray] | None:
@@ -153,8 +184,12 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only:
         segment, first, last, doc = np.array(runs, np.int64).T
         return {"anchor": group["anchor"][segment], "content": group["content"][segment], "from": first, "to": last, "doc": doc}
 
-    solved = map_groups(fetched, ["anchor"], compare, "anchor long, content long, from long, to long, doc long")
-    runs = written(settled.union(solved), "runs").withColumnRenamed("doc", "source")
+    few = fetched(contents.where(F.col("kinds").between(2, crowd)))
+    settled = settled.union(map_groups(few, ["anchor"], compare, "anchor long, content long, from long, to long, doc long"))
+    many = contents.where(F.col("kinds") > crowd)
+    if not many.isEmpty():
+        settled = settled.union(_counted(fetched(many), scheme))
+    runs = written(settled, "runs").withColumnRenamed("doc", "source")
     covered = each.join(runs, ["anchor", "content"])
     if earlier_only:
         covered = covered.where("source < doc")

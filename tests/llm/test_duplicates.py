@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import components, local_roots
 from strata.llm.embeddings import similar_vectors
-from strata.llm.phrases import without_repeated_passages
-from strata.llm.repeats import gram_hashes
+from strata.llm.phrases import locate, without_repeated_passages, word_codes
+from strata.llm.repeats import Scheme, gram_hashes, repeated_spans
 from strata.llm.simhash import fingerprint, keep_representatives, near_duplicates
-from strata.llm.substrings import without_repeated_strings
+from strata.llm.substrings import byte_codes, repeated_intervals, without_repeated_strings
 
 
 def prose(rng: random.Random, words: int) -> str:
@@ -73,6 +73,21 @@ def test_repeated_strings_match_brute_force(spark, texts):
         assert bytes(row.kept) == bytes(np.frombuffer(own, np.uint8)[~gone[:-1]])
 
 
+@pytest.mark.parametrize(
+    ("scheme", "solve", "earlier_only"),
+    [
+        (Scheme(word_codes, 50, 8), lambda parts, first, times: locate(parts, first, 50), True),
+        (Scheme(byte_codes, 400, 32), lambda parts, first, times: repeated_intervals(parts, times, 400, 100), False),
+    ],
+)
+def test_counting_windows_finds_what_comparing_segments_finds(spark, texts, scheme, solve, earlier_only):
+    removed = []
+    for crowd in (1, 1000):
+        spans = repeated_spans(table(spark, texts), scheme, solve, earlier_only, crowd)
+        removed.append({r.row: {k for s in r.spans for k in range(s.a, s.b)} for r in spans.collect()})
+    assert removed[0] == removed[1] and len(removed[0]) > 20
+
+
 def test_missing_ids_repeated_rows_and_empty_tables(spark):
     long = " ".join(map(str, range(200)))
     odd = table(spark, [(None, long), (7, long), (7, long)])
