@@ -84,6 +84,10 @@ def driver_season_standings_query(spark: SparkSession, tables_dir: str) -> DataF
     return reports.driver_season_standings(frames(spark, tables_dir).gold("fact_session_results"))
 
 
+def championship_progression_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.championship_progression(frames(spark, tables_dir).gold("fact_session_results"))
+
+
 def driver_career_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = frames(spark, tables_dir)
     return reports.driver_career_summary(f.gold("fact_session_results"), f.silver("drivers"))

@@ -35,6 +35,25 @@ def driver_season_standings(fact: DataFrame) -> DataFrame:
     return per_driver.withColumn("season_rank", _rank_in_season())
 
 
+def championship_progression(fact: DataFrame) -> DataFrame:
+    """Per season and round, each driver's points so far and standing (equal points share one).
+
+    A driver appears from their first round of the season on, and keeps the total in rounds they miss.
+    """
+    scored = fact.groupBy("season", "round", "driver_id").agg(_points())
+    rounds = scored.select("season", "round").distinct()
+    entered = scored.groupBy("season", "driver_id").agg(F.min("round").alias("first_round"))
+    places = entered.join(rounds, "season").where("round >= first_round").drop("first_round")
+    so_far = Window.partitionBy("season", "driver_id").orderBy("round")
+    after_round = Window.partitionBy("season", "round").orderBy(F.col("points_to_date").desc())
+    totals = places.join(scored, ["season", "round", "driver_id"], "left").withColumn(
+        "points_to_date", F.sum(F.coalesce("points", F.lit(0.0))).over(so_far)
+    )
+    return totals.select(
+        "season", "round", "driver_id", "points_to_date", F.rank().over(after_round).cast("int").alias("standing")
+    )
+
+
 def constructor_season_standings(fact: DataFrame) -> DataFrame:
     """Per season and constructor: points of all its drivers over races and sprints, race wins, season rank."""
     race = F.col("session_type") == RACE

@@ -143,11 +143,6 @@ def pending_files(raw: DataFrame, ledger: DataFrame) -> dict[tuple[int, int], li
     return out
 
 
-def pending_periods(raw: DataFrame, ledger: DataFrame) -> list[tuple[int, int]]:
-    """Source periods present in the raw files and not yet loaded, ascending."""
-    return list(pending_files(raw, ledger))
-
-
 def rows_of_files(raw: DataFrame, files: Sequence[str]) -> DataFrame:
     """Raw rows of the given source files with their source period. The file test is a plain ``IN`` on the
     column, so the Parquet scan can skip row groups (and whole files) of other periods instead of reading
@@ -201,6 +196,15 @@ def ingest_new_periods(raw: DataFrame, lake: TripLakehouse) -> DataFrame:
     return loaded.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
 
+def restore_done_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> None:
+    """Fill a new lakehouse with the periods that its ledger records as loaded: bronze, published silver and fact."""
+    done = done_periods(read_ledger(raw.sparkSession, lake))
+    rows = with_source_period(raw).join(F.broadcast(done), ["year", "month"], "left_semi")
+    write_periods(rows, lake.bronze)
+    write_periods(clean_trips(rows.drop("year", "month"), zones).select(*PUBLISHED_COLUMNS), lake.published)
+    write_periods(fact_taxi_trips(read_published(raw.sparkSession, lake)), lake.gold("fact_taxi_trips"))
+
+
 def backfill_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> DataFrame:
     """Process pending source periods one at a time, ascending: bronze load, published silver partition, fact
     partition, then the ledger row. Dimensions are rebuilt from all periods after the last one.

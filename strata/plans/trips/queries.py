@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.trips import reports
 from strata.plans.trips.gold import dim_date, dim_payment, dim_rate_code, dim_zone, fact_taxi_trips
+from strata.plans.trips.control import load_requested, months_between
 from strata.plans.trips.jobs import (
     TripLakehouse,
     backfill_periods,
@@ -23,6 +24,7 @@ from strata.plans.trips.jobs import (
     publish_and_reconcile,
     read_silver,
     rebuild_period,
+    restore_done_periods,
 )
 from strata.plans.trips.silver import published_trips, rejected_trips, silver_trips
 from strata.session import run_dir
@@ -211,10 +213,23 @@ def trip_period_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_monthly_backfill_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Process every pending source period in turn: bronze, published silver, fact, ledger."""
+    """Process every pending source period in turn: bronze, published silver, fact, ledger. Periods that the ledger
+    records as loaded are put in place first, so the dimensions cover all of them."""
     lake = TripLakehouse(run_dir(spark, "trip-lakehouse"))
+    raw, zones = _raw(spark, tables_dir), _zones(spark, tables_dir)
     init_ledger(spark, lake, _table(spark, tables_dir, "load_ledger"))
-    return backfill_periods(_raw(spark, tables_dir), _zones(spark, tables_dir), lake)
+    restore_done_periods(raw, zones, lake)
+    return backfill_periods(raw, zones, lake)
+
+
+REQUESTED = ((2024, 12), (2026, 1))
+
+
+def trip_load_control_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the months from 2024-12 to 2026-01 that are not loaded yet; outcome and ledger rows of each month."""
+    lake = TripLakehouse(run_dir(spark, "trip-lakehouse"))
+    init_ledger(spark, lake, _table(spark, tables_dir, "load_ledger"))
+    return load_requested(_raw(spark, tables_dir), lake, months_between(*REQUESTED))
 
 
 REBUILD_PERIOD = (2025, 1)

@@ -16,36 +16,36 @@ def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "cab_export.parquet"))
 
 
-def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.numbered_trips(_export(spark, tables_dir))
+def _numbered(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return star.numbered_trips(_export(spark, tables_dir), *columns)
 
 
 def datetime_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.datetime_dim(_numbered(spark, tables_dir))
+    return star.datetime_dim(_numbered(spark, tables_dir, "tpep_pickup_datetime", "tpep_dropoff_datetime"))
 
 
 def passenger_count_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.passenger_count_dim(_numbered(spark, tables_dir))
+    return star.passenger_count_dim(_numbered(spark, tables_dir, "passenger_count"))
 
 
 def trip_distance_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.trip_distance_dim(_numbered(spark, tables_dir))
+    return star.trip_distance_dim(_numbered(spark, tables_dir, "trip_distance"))
 
 
 def rate_code_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.rate_code_dim(_numbered(spark, tables_dir))
+    return star.rate_code_dim(_numbered(spark, tables_dir, "RatecodeID"))
 
 
 def pickup_location_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.pickup_location_dim(_numbered(spark, tables_dir))
+    return star.pickup_location_dim(_numbered(spark, tables_dir, "pickup_latitude", "pickup_longitude"))
 
 
 def dropoff_location_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.dropoff_location_dim(_numbered(spark, tables_dir))
+    return star.dropoff_location_dim(_numbered(spark, tables_dir, "dropoff_latitude", "dropoff_longitude"))
 
 
 def payment_type_dim_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.payment_type_dim(_numbered(spark, tables_dir))
+    return star.payment_type_dim(_numbered(spark, tables_dir, "payment_type"))
 
 
 def fact_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,9 +59,10 @@ def distinct_trips(export: DataFrame) -> DataFrame:
     return firsts.select(ORDER_COLUMN, *others)
 
 
-def numbered_trips(export: DataFrame) -> DataFrame:
-    """Distinct trips numbered 0..n-1 in ascending export order as ``trip_id``."""
-    return with_dense_id(distinct_trips(export), "trip_id", ORDER_COLUMN)
+def numbered_trips(export: DataFrame, *columns: str) -> DataFrame:
+    """Distinct trips numbered 0..n-1 in ascending export order as ``trip_id``, with ``columns`` or else all of them."""
+    trips = distinct_trips(export)
+    return with_dense_id(trips.select(ORDER_COLUMN, *columns) if columns else trips, "trip_id", ORDER_COLUMN)
 
 
 def datetime_dim(trips: DataFrame) -> DataFrame:
