@@ -73,3 +73,31 @@ def reconcile_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return expected.join(actual, "table_name", "full").withColumn(
         "counts_match", F.coalesce(F.col(left) == F.col(right), F.lit(False))
     )
+
+
+def reference_counts(fact: DataFrame, keys: Mapping[str, Column], dimensions: Mapping[str, tuple[str, DataFrame, Column]]) -> DataFrame:
+    """How many fact rows find no, one or several rows of a dimension, for every key in one pass over the fact.
+
+    ``keys`` maps a key's name to its value in the fact, ``dimensions`` to the dimension's name, rows and value there.
+    Returns (fact_key, dimension, null_key, unmatched, matched_once, matched_many); a fact without rows gives zeros.
+    Fact rows are counted by key value before they meet the dimensions, so a frequent key makes no large join group.
+    """
+    values = F.array(*[F.struct(F.lit(n).alias("fact_key"), c.cast("string").alias("value")) for n, c in keys.items()])
+    used = fact.select(F.inline(values)).groupBy("fact_key", "value").agg(F.count("*").alias("rows"))
+    held: DataFrame | None = None
+    for name, (_, rows, value) in dimensions.items():
+        found = rows.select(F.lit(name).alias("fact_key"), value.cast("string").alias("value"))
+        held = found if held is None else held.union(found)
+    held = held.groupBy("fact_key", "value").agg(F.count("*").alias("times"))
+    met = used.join(held, ["fact_key", "value"], "left")
+    times = F.coalesce("times", F.lit(0))
+    null = F.col("value").isNull()
+    total = lambda condition, name: F.sum(F.when(condition, F.col("rows")).otherwise(0)).alias(name)
+    counts = met.groupBy("fact_key").agg(
+        total(null, "null_key"),
+        total(~null & (times == 0), "unmatched"),
+        total(~null & (times == 1), "matched_once"),
+        total(~null & (times > 1), "matched_many"),
+    )
+    names = fact.sparkSession.createDataFrame([(k, d[0]) for k, d in dimensions.items()], "fact_key string, dimension string")
+    return names.join(counts, "fact_key", "left").na.fill(0)
