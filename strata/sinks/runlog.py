@@ -22,7 +22,6 @@ RUN_LOG_SCHEMA = (
     "start_ts timestamp, end_ts timestamp, error_msg string"
 )
 RUN_LOG_COLUMNS = ["batch_id", "entity", "layer", "status", "rows_written", "start_ts", "end_ts", "error_msg"]
-MAX_ERROR_CHARS = 4000
 
 
 def utc_now() -> datetime:
@@ -50,8 +49,7 @@ class RunLog:
 
     def append(self, *entries: LogEntry) -> None:
         rows = [
-            (e.batch_id, e.entity, e.layer, e.status, e.rows_written, e.start_ts, e.end_ts,
-             None if e.error_msg is None else e.error_msg[:MAX_ERROR_CHARS])
+            (e.batch_id, e.entity, e.layer, e.status, e.rows_written, e.start_ts, e.end_ts, e.error_msg)
             for e in entries
         ]
         target = os.path.join(self.path, f"entry={uuid.uuid4().hex}")
