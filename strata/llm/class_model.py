@@ -1,8 +1,9 @@
 """Language-model scores from a class-based bigram model.
 
 Exchange clustering assigns words to classes: each word in turn moves to the class that raises the likelihood of the
-training text most. A word's probability after another is the probability of its class after the other's class, times
-its own share of the class.
+training text most. Frequent words move one after the other; each remaining word then takes its best class against the
+resulting table. A word's probability after another is the probability of its class after the other's class, times its
+own share of the class.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ END = b""  # follows the last word of every text; no word is empty
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
 
+def _xlogx(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange(counts: np.ndarray, classes: np.ndarray, free: np.ndarray, sweeps: int = 2) -> np.ndarray:
     """Move the words in ``free`` between classes until ``sweeps`` passes are over.
 
@@ -30,7 +35,6 @@ def exchange(counts: np.ndarray, classes: np.ndarray, free: np.ndarray, sweeps:
     as those of the text end and of rare words, take none.
     """
     classes, size = classes.copy(), len(counts)
-    xlogx = lambda x: x * np.log(np.maximum(x, 1))
     table = np.zeros((size, size))
     np.add.at(table.T, classes, counts.T)
     totals, words = table.sum(0), counts.sum(0)
@@ -45,7 +49,7 @@ def exchange(counts: np.ndarray, classes: np.ndarray, free: np.ndarray, sweeps:
             table[seen, classes[w]] -= follows
             totals[classes[w]] -= words[w]
             before = table[seen]
-            gain = (xlogx(before + follows[:, None]) - xlogx(before)).sum(0) - xlogx(totals + words[w]) + xlogx(totals)
+            gain = (_xlogx(before + follows[:, None]) - _xlogx(before)).sum(0) - _xlogx(totals + words[w]) + _xlogx(totals)
             classes[w] = np.where(open_classes, gain, -np.inf).argmax()
             table[seen, classes[w]] += follows
             totals[classes[w]] += words[w]
@@ -71,27 +75,27 @@ def _word_counts(docs: DataFrame, flush: int = 300_000) -> DataFrame:
 
 
 def _encoded(docs: DataFrame, head: dict[bytes, int], rare: int) -> DataFrame:
-    """Texts as 16-bit word numbers, with the hashes and counts of their rare words (number ``rare``) beside them."""
+    """Texts as 16-bit word numbers. Rare words have the number ``rare``; ``which`` tells their places in the list of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, hashes, times = [], [], []
+            numbers, hashes, which = [], [], []
             for text in batch.column("text"):
                 words = [*(text.as_py() or b"").lower().split(), END]
                 numbers.append(np.fromiter((head.get(w, rare) for w in words), np.uint16, len(words)).tobytes())
-                others = Counter(w for w in words if w not in head)
+                others: dict[bytes, int] = {}
+                which.append(np.array([others.setdefault(w, len(others)) for w in words if w not in head], np.int32).tobytes())
                 hashes.append(np.fromiter(map(_hash, others), np.uint64, len(others)).view(np.int64))
-                times.append(list(others.values()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(numbers, pa.binary()), pa.array(hashes, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))],
-                ["doc_id", "held_out", "numbers", "rare", "times"],
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(numbers, pa.binary()), pa.array(hashes, pa.list_(pa.int64())), pa.array(which, pa.binary())],
+                ["doc_id", "held_out", "numbers", "rare", "which"],
             )
 
-    schema = "doc_id long, held_out boolean, numbers binary, rare array<long>, times array<int>"
+    schema = "doc_id long, held_out boolean, numbers binary, rare array<long>, which binary"
     return docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
 
 
-def _followers(encoded: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+def _followers(encoded: DataFrame, classes: np.ndarray, size: int, kind: type | np.dtype = np.uint16) -> np.ndarray:
     """How often each word follows a word of each class in the training texts; the table's size is fixed."""
     width = len(classes)
 
@@ -99,7 +103,7 @@ def _followers(encoded: DataFrame, classes: np.ndarray, size: int) -> np.ndarray
         cells = np.zeros(size * width, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                numbers = np.frombuffer(text.as_py(), np.uint16).astype(np.int64)
+                numbers = np.frombuffer(text.as_py(), kind).astype(np.int64)
                 # the class of the text end stands before the first word
                 before = classes[np.roll(numbers, 1)]
                 np.add.at(cells, before * width + numbers, 1)
@@ -113,6 +117,44 @@ def _followers(encoded: DataFrame, classes: np.ndarray, size: int) -> np.ndarray
     return table.reshape(size, width)
 
 
+def _rare_classes(encoded: DataFrame, classes: np.ndarray, follows: np.ndarray) -> DataFrame:
+    """(hash, kind, n) of every rare training word: the class that raises the likelihood most, and the word's count.
+
+    ``follows`` counts the transitions between classes while all rare words are in the last one.
+    """
+    rare, totals = len(classes) - 1, follows.sum(0)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, before = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for text, words, which in zip(*batch.columns):
+                numbers = np.frombuffer(text.as_py(), np.uint16)
+                before.append(classes[np.roll(numbers, 1)[numbers == rare]])
+                hashes.append(words.values.to_numpy()[np.frombuffer(which.as_py(), np.int32)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.concatenate(before))], ["hash", "before"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes, seen = batch.column("seen").value_lengths().to_numpy(), batch.column("seen").flatten()
+            starts = np.cumsum(sizes) - sizes
+            n = seen.field("n").to_numpy()
+            words = np.add.reduceat(n, starts)
+            table, others = follows[seen.field("before").to_numpy()], np.tile(totals, (len(words), 1))
+            table[:, -1] -= n
+            others[:, -1] -= words
+            gain = np.add.reduceat(_xlogx(table + n[:, None]) - _xlogx(table), starts)
+            gain += _xlogx(others) - _xlogx(others + words[:, None])
+            gain[:, [0, -1]] = -np.inf  # the text end has its class to itself, and the last class is emptied
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(gain.argmax(1)), pa.array(words)], ["hash", "kind", "n"])
+
+    found = encoded.where("not held_out").select("numbers", "rare", "which").mapInArrow(pairs, "hash long, before long")
+    found = found.groupBy("hash", "before").agg(F.count("*").alias("n"))
+    found = found.groupBy("hash").agg(F.collect_list(F.struct("before", "n")).alias("seen"))
+    return found.mapInArrow(choose, "hash long, kind long, n long")
+
+
 def class_scores(
     docs: DataFrame, class_count: int = 48, head_words: int = 32_000, rounds: int = 2, class_share: float = 0.95
 ) -> DataFrame:
@@ -125,8 +167,9 @@ def class_scores(
     are empty; repeated rows are scored each; a null held_out counts as training. Without training rows all words are
     unknown.
 
-    All training words are counted. The ``head_words`` most frequent ones are clustered; the rest form one further class,
-    in which each word keeps its own frequency, found by a join.
+    All training words are counted and have a class. The ``head_words`` most frequent ones are clustered in ``rounds``;
+    every other word then takes the class that suits the words before it best. Words without training count as one word
+    in the class that holds most words seen once.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text")
@@ -139,56 +182,74 @@ def class_scores(
     rare = len(head)
     encoded = written(_encoded(rows, head, rare), "encoded")
 
-    # class 0 holds the text end and the last class the rare words
+    # class 0 holds the text end and the last class, at first, all rare words
     classes = np.concatenate([[0], 1 + np.arange(len(top)) % (class_count - 2), [class_count - 1]]).astype(np.int64)
     for _ in range(rounds):
         classes = exchange(_followers(encoded, classes, class_count), classes, np.arange(1, rare))
     follows = np.zeros((class_count, class_count))
     np.add.at(follows.T, classes, _followers(encoded, classes, class_count).T)
-
-    frequency = np.array([ends, *(r.n for r in top)]) + 0.5
-    mass = np.bincount(classes[:rare], frequency, class_count)
+    placed = written(_rare_classes(encoded, classes, follows), "rare-classes")
+
+    counts = np.array([ends, *(r.n for r in top)])
+    mass = np.bincount(classes[:rare], counts + 0.5, class_count)
+    once = np.bincount(classes[:rare], counts == 1, class_count)
+    for r in placed.groupBy("kind").agg(F.sum(F.col("n") + 0.5).alias("mass"), F.count_if(F.col("n") == 1).alias("once")).collect():
+        mass[r.kind] += r.mass
+        once[r.kind] += r.once
+    unseen = int(once[1:].argmax()) + 1
+    mass[unseen] += 0.5
     everything = total + 0.5 * (distinct + 1)
-    mass[-1] = max(everything - frequency.sum(), 0.5)
-    after = (follows + 0.5) / (follows + 0.5).sum(1, keepdims=True)
-    # a word's probability is its count plus a half, times a factor that depends on the two classes alone
-    factor = np.log10(class_share * after / np.maximum(mass, 0.5) + (1 - class_share) / everything)
-    own = np.append(np.log10(frequency), 0.0)
-    known = np.append(np.array([ends, *(r.n for r in top)]) > 0, False)
+    own = np.append(np.log10(counts + 0.5), 0.0)
+    known = np.append(counts > 0, False)
+    kind = np.min_scalar_type(class_count - 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text in batch.column("numbers"):
-                numbers = np.frombuffer(text.as_py(), np.uint16)
-                kinds = classes[numbers]
-                found.append((len(numbers), int(known[numbers].sum()), own[numbers].sum(), factor[np.roll(kinds, 1), kinds].sum()))
+            for text, which, words in zip(*(batch.column(c) for c in ("numbers", "which", "words"))):
+                numbers, places = np.frombuffer(text.as_py(), np.uint16), np.frombuffer(which.as_py(), np.int32)
+                kinds, size = classes[numbers], places.max(initial=-1) + 1
+                rare_kinds, times = np.full(size, unseen), np.zeros(size, np.int64)
+                if words.is_valid:
+                    at = words.values.field("at").to_numpy()
+                    rare_kinds[at], times[at] = words.values.field("kind").to_numpy(), words.values.field("n").to_numpy()
+                kinds[numbers == rare] = rare_kinds[places]
+                seen = known[numbers].sum() + (times > 0)[places].sum()
+                found.append((kinds.astype(kind).tobytes(), len(numbers), int(seen), own[numbers].sum() + np.log10(times + 0.5)[places].sum()))
             columns = list(zip(*found)) or [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            types = [pa.binary(), pa.int64(), pa.int64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["row", "doc_id", "held_out", "n_tokens", "head_known", "head_own", "factors"],
+                [batch.column("doc_id"), batch.column("held_out"), *(pa.array(c, t) for c, t in zip(columns, types))],
+                ["doc_id", "held_out", "numbers", "n_tokens", "n_known", "own"],
             )
 
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, head_known long, head_own double, factors double"
-    scored = encoded.select("row", "doc_id", "held_out", "numbers").mapInArrow(run, schema)
+    words = encoded.select("row", F.posexplode("rare").alias("at", "hash")).join(placed, "hash")
+    # rows are dealt before they are collected: single numbers take less room in the shuffle than lists of one
+    words = words.repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "kind", "n")).alias("words"))
+    classed = encoded.drop("rare").join(words, "row", "left").select("doc_id", "held_out", "numbers", "which", "words")
+    classed = written(classed.mapInArrow(classify, "doc_id long, held_out boolean, numbers binary, n_tokens long, n_known long, own double"), "classed")
 
-    counts = vocabulary.select(F.xxhash64("word").alias("hash"), "n")
-    tail = encoded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w"))
-    tail = tail.select("row", F.col("w.rare").alias("hash"), F.col("w.times").alias("times")).join(counts, "hash", "left")
-    tail = tail.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("tail_own"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("tail_known"),
-    )
-    words = F.col("head_own") + F.coalesce("tail_own", F.lit(0.0))
-    return scored.join(tail, "row", "left").select(
+    follows = _followers(classed, np.arange(class_count), class_count, kind) + 0.5
+    after = follows / follows.sum(1, keepdims=True)
+    # a word's probability is its count plus a half, times a factor that depends on the two classes alone
+    factor = np.log10(class_share * after / np.maximum(mass, 0.5) + (1 - class_share) / everything)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (np.frombuffer(text.as_py(), kind) for text in batch.column("numbers"))
+            factors = [factor[np.roll(kinds, 1), kinds].sum() for kinds in texts]
+            names = ["doc_id", "held_out", "n_tokens", "n_known", "own"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(factors, pa.float64())], [*names, "factors"])
+
+    scored = classed.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, own double, factors double")
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("head_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (words - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),
-        (words + F.col("factors")).alias("score"),
+        (F.col("own") - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),
+        (F.col("own") + F.col("factors")).alias("score"),
     )
 
 

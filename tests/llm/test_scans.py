@@ -111,6 +111,18 @@ def test_class_model_scores_count_all_training_words(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_rare_words_have_classes_of_their_own(spark):
+    rng = random.Random(9)
+    # texts of two topics, each with ten frequent words and many rare ones
+    frequent, rare = ([[f"{topic}{kind}{i}" for i in range(n)] for topic in "xy"] for kind, n in (("f", 10), ("r", 150)))
+    text = lambda k: " ".join(rng.choice(frequent[k] if rng.random() < 0.7 else rare[k]) for _ in range(60))
+    rows = [(i, text(i % 2), False) for i in range(100)]
+    rows += [(100, "xf1 xr1 xf2 xr2 yf1 yr1 yf2 yr2", True), (101, "xf1 yr1 xf2 yr2 yf1 xr1 yf2 xr2", True)]
+    found = class_scores(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), class_count=8, head_words=20)
+    scores = {r.doc_id: r for r in found.where("held_out").collect()}
+    assert math.isclose(scores[100].base_score, scores[101].base_score) and scores[100].score > scores[101].score + 1
+
+
 def test_mix_meets_the_targets(docs, labels):
     quality = labels.select("doc_id", (F.col("quality") + 1).alias("quality"))
     plan = mix_sources(docs, quality).collect()
