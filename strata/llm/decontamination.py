@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Positions of a window of eight words that each seed looks at.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
+#: Positions of a window of words that each seed looks at. Wherever a fifth of the words of a stretch of 8 to 16 is
+#: substituted, at least one seed is left whole.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7), (0, 1, 2, 3, 4))
+#: Words of the longest window; shorter items are not searched for.
 SPAN = 8
 _WORD = re.compile(r"\w+")
 
@@ -40,10 +42,10 @@ class SeedIndex:
         self.starts = np.cumsum([0, *map(len, codes)])
         self.codes = np.array([c for item in codes for c in item], np.int64)
         self.factors = np.random.default_rng(11).integers(1, 2**62, SPAN, np.int64) | 1
-        windows = [np.arange(a, b - SPAN + 1) for a, b in zip(self.starts, self.starts[1:])]
-        places = np.concatenate(windows) if windows else np.zeros(0, np.int64)
         self.seeds = []
         for mask in MASKS:
+            windows = [np.arange(a, b - mask[-1]) for a, b in zip(self.starts, self.starts[1:]) if b - a >= SPAN]
+            places = np.concatenate(windows) if windows else np.zeros(0, np.int64)
             hashes = self._hash(self.codes, places, mask)
             order = np.argsort(hashes, kind="stable")
             self.seeds.append((hashes[order], places[order]))
@@ -59,7 +61,7 @@ class SeedIndex:
         codes = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         known, hits = codes > 0, []
         for mask, (hashes, places) in zip(MASKS, self.seeds):
-            last = len(words) - SPAN + 1
+            last = len(words) - mask[-1]
             at = np.flatnonzero(reduce(np.logical_and, (known[k : last + k] for k in mask)))
             if not len(at) or not len(hashes):
                 continue
@@ -105,7 +107,8 @@ def benchmark_overlaps(
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Returns (doc_id, item_id,
     first_word, words, equal_words): the best stretch of each document and item that agrees in at least ``agreeing`` of
     ``stretch`` consecutive words, or of the whole item if that is shorter. Words are runs of letters and digits, compared without case. Null
-    texts and items of fewer than eight words overlap with nothing. Repeated documents and items give repeated rows;
+    texts and items of fewer than eight words overlap with nothing. Every such overlap is found while ``stretch`` is 8 to 16 and
+    ``agreeing`` at least 0.8; with lower values some have no seed. Repeated documents and items give repeated rows;
     empty tables give an empty result.
 
     The benchmark is the query set: it is sent to the tasks in blocks of bounded size, each of which meets all documents.

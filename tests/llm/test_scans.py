@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm.class_model import class_scores
-from strata.llm.decontamination import benchmark_overlaps, without_benchmark
+from strata.llm.decontamination import SeedIndex, benchmark_overlaps, without_benchmark
 from strata.llm.licences import file_licences
 from strata.llm.mixing import mix_sources, mixed_corpus
 from strata.llm.quality import held_out, keep_good, score_quality, train_quality
@@ -65,6 +66,16 @@ def test_benchmark_passages_are_found_with_substitutions(spark):
     assert without_benchmark(docs, benchmark.limit(0)).count() == 6
 
 
+@pytest.mark.parametrize("size", range(8, 17))
+def test_every_accepted_substitution_is_found(size):
+    item = [f"w{k}" for k in range(size)]
+    index = SeedIndex([(1, " ".join(item))], stretch=16, agreeing=0.8)
+    changes = size - math.ceil(0.8 * size)
+    for places in combinations(range(size), changes):
+        text = " ".join("other" if k in places else w for k, w in enumerate(item))
+        assert index.overlaps(text) == [(1, 0, size, size - changes)], places
+
+
 def test_secrets_are_found_and_redacted(spark):
     rng = random.Random(5)
     token = lambda: "".join(rng.choices("0123456789abcdef", k=40))
