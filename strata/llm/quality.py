@@ -7,6 +7,7 @@ learned from them.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.staging import written
+
 PASSAGE_BYTES = 1024
-MAX_PASSAGES = 256
+#: Passages that are worked on at once, so that long texts need no more memory than short ones.
+CHUNK = 4096
 FEATURES = 256 + 64 + 1
 
 
@@ -36,14 +40,13 @@ def passages(text: bytes | None) -> np.ndarray:
 
     Novelty is the number of distinct strings of eight bytes over the passage's length; repetitive text has little.
 
-    Passages hold at least ``PASSAGE_BYTES`` bytes, and more in texts that would have over ``MAX_PASSAGES``: the whole
-    text is always covered. An empty or null text has one passage of zeros.
+    Passages hold ``PASSAGE_BYTES`` bytes, the last one the rest, however long the text is. An empty or null text has one
+    passage of zeros.
     """
     codes = np.frombuffer(text or b"", np.uint8)
-    size = max(PASSAGE_BYTES, -(-len(codes) // MAX_PASSAGES))
-    found = np.zeros((max(1, -(-len(codes) // size)), FEATURES), np.float32)
-    for row, start in enumerate(range(0, len(codes), size)):
-        part = codes[start : start + size]
+    found = np.zeros((max(1, -(-len(codes) // PASSAGE_BYTES)), FEATURES), np.float32)
+    for row, start in enumerate(range(0, len(codes), PASSAGE_BYTES)):
+        part = codes[start : start + PASSAGE_BYTES]
         kinds = _CLASSES[part]
         found[row, :256] = np.bincount(part, minlength=256) / len(part)
         found[row, 256:320] = np.bincount(kinds[:-1] * 8 + kinds[1:], minlength=64) / len(part)
@@ -52,12 +55,27 @@ def passages(text: bytes | None) -> np.ndarray:
     return np.sqrt(found)
 
 
+def _chunks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Passages of all texts, about ``CHUNK`` at a time, and the number of the text each belongs to."""
+    held, owners, count, step = [], [], 0, CHUNK * PASSAGE_BYTES
+    for owner, text in enumerate(texts):
+        for start in range(0, max(1, len(text or b"")), step):
+            held.append(passages(text and text[start : start + step]))
+            owners.append(np.full(len(held[-1]), owner))
+            count += len(held[-1])
+            if count >= CHUNK:
+                yield np.concatenate(held), np.concatenate(owners)
+                held, owners, count = [], [], 0
+    if held:
+        yield np.concatenate(held), np.concatenate(owners)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
 class AttentionModel:
-    """Gated attention over encoded passages; bags are given as stacked rows and the row each bag starts at."""
+    """Gated attention over the encoded passages of a text, taken in chunks of bounded size."""
 
     def __init__(self, features: int, hidden: int = 24, gate: int = 12, seed: int = 5):
         rng = np.random.default_rng(seed)
@@ -69,42 +87,64 @@ class AttentionModel:
             "score": np.zeros(hidden), "bias": np.zeros(1),
         }
 
-    def _forward(self, rows: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    def _attend(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        """Encoded passages ``h`` and their weights ``e`` before these are divided by the sum over the text."""
         w = self.weights
         x = (rows - self.mean) / self.scale
         h = np.tanh(x @ w["encode"] + w["shift"])
         t, g = np.tanh(h @ w["content"]), _sigmoid(h @ w["gate"])
-        e = (t * g) @ w["attend"]
-        sizes = np.diff(np.append(starts, len(rows)))
-        e = np.exp(e - np.repeat(np.maximum.reduceat(e, starts), sizes))
-        a = e / np.repeat(np.add.reduceat(e, starts), sizes)
-        z = np.add.reduceat(a[:, None] * h, starts)
-        return {"x": x, "h": h, "t": t, "g": g, "a": a, "z": z, "sizes": sizes, "p": _sigmoid(z @ w["score"] + w["bias"])}
-
-    def predict(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Probability of label 1 for each bag."""
-        return self._forward(rows, starts)["p"]
+        # t and g are at most 1, so no exponent is above 0
+        return {"x": x, "h": h, "t": t, "g": g, "e": np.exp((t * g) @ w["attend"] - np.abs(w["attend"]).sum())}
+
+    def predict(self, texts: list[bytes | None]) -> np.ndarray:
+        """Probability of label 1 for each text; its passages' weights are added up chunk by chunk."""
+        totals, sums = np.zeros(len(texts)), np.zeros((len(texts), len(self.weights["shift"])))
+        for rows, owners in _chunks(texts):
+            f = self._attend(rows)
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            totals[owners[starts]] += np.add.reduceat(f["e"], starts)
+            sums[owners[starts]] += np.add.reduceat(f["e"][:, None] * f["h"], starts)
+        return _sigmoid(sums / totals[:, None] @ self.weights["score"] + self.weights["bias"])
 
     def fit(self, rows: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int = 250, rate: float = 0.01, decay: float = 1e-4) -> AttentionModel:
-        """Minimise the log loss of the labels by gradient descent with adaptive steps."""
-        self.mean, self.scale = rows.mean(0), rows.std(0) + 0.01
+        """Minimise the log loss of the labels by gradient descent with adaptive steps.
+
+        Texts are given as stacked passages and the row each starts at. ``rows`` may be a file mapped into memory: it is
+        read in chunks, and a text's weighted mean is complete before its gradient is taken.
+        """
+        sizes = np.diff(np.append(starts, len(rows)))
+        owners = np.repeat(np.arange(len(starts)), sizes)
+        chunks = [slice(a, a + CHUNK) for a in range(0, len(rows), CHUNK)]
+        part = lambda chunk: rows[chunk].astype(np.float64)
+        self.mean = sum(part(c).sum(0) for c in chunks) / len(rows)
+        self.scale = np.sqrt(sum(((part(c) - self.mean) ** 2).sum(0) for c in chunks) / len(rows)) + 0.01
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
-            w, f = self.weights, self._forward(rows, starts)
-            miss = (f["p"] - labels) / len(labels)
-            dz = np.repeat(miss[:, None] * w["score"], f["sizes"], axis=0)
-            da = (dz * f["h"]).sum(1)
-            de = f["a"] * (da - np.repeat(np.add.reduceat(f["a"] * da, starts), f["sizes"]))
-            dt = de[:, None] * w["attend"] * f["g"] * (1 - f["t"] ** 2)
-            dg = de[:, None] * w["attend"] * f["t"] * f["g"] * (1 - f["g"])
-            dh = (f["a"][:, None] * dz + dt @ w["content"].T + dg @ w["gate"].T) * (1 - f["h"] ** 2)
-            slopes = {
-                "encode": f["x"].T @ dh, "shift": dh.sum(0), "content": f["h"].T @ dt, "gate": f["h"].T @ dg,
-                "attend": (f["t"] * f["g"]).T @ de, "score": f["z"].T @ miss, "bias": miss.sum(keepdims=True),
-            }
+            w = self.weights
+            totals, z = np.zeros(len(starts)), np.zeros((len(starts), len(w["shift"])))
+            for c in chunks:
+                f = self._attend(part(c))
+                np.add.at(totals, owners[c], f["e"])
+                np.add.at(z, owners[c], f["e"][:, None] * f["h"])
+            z /= totals[:, None]
+            miss = (_sigmoid(z @ w["score"] + w["bias"]) - labels) / len(labels)
+            slopes = {k: decay * v for k, v in w.items()}
+            slopes["score"] += z.T @ miss
+            slopes["bias"] += miss.sum()
+            for c in chunks:
+                f = f if len(chunks) == 1 else self._attend(part(c))
+                a, dz = f["e"] / totals[owners[c]], miss[owners[c], None] * w["score"]
+                de = a * (dz * (f["h"] - z[owners[c]])).sum(1)
+                dt = de[:, None] * w["attend"] * f["g"] * (1 - f["t"] ** 2)
+                dg = de[:, None] * w["attend"] * f["t"] * f["g"] * (1 - f["g"])
+                dh = (a[:, None] * dz + dt @ w["content"].T + dg @ w["gate"].T) * (1 - f["h"] ** 2)
+                slopes["encode"] += f["x"].T @ dh
+                slopes["shift"] += dh.sum(0)
+                slopes["content"] += f["h"].T @ dt
+                slopes["gate"] += f["h"].T @ dg
+                slopes["attend"] += (f["t"] * f["g"]).T @ de
             for k, slope in slopes.items():
-                slope = slope + decay * w[k]
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.99 * second[k] + 0.01 * slope**2
                 w[k] = w[k] - rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
@@ -129,17 +169,24 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [passages(text.as_py()).astype(np.float16).tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "bag": pa.array(bags, pa.binary())})
-
-    found = rows.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
-    found = found.mapInArrow(encode, "doc_id long, quality int, bag binary").toArrow().sort_by("doc_id")
-    model = AttentionModel(FEATURES)
-    if not found.num_rows:
-        return model
-    bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES) for b in found.column("bag").to_pylist()]
-    starts = np.cumsum([0, *map(len, bags[:-1])])
-    return model.fit(np.concatenate(bags).astype(np.float64), starts, (found.column("quality").to_numpy() > 0).astype(float))
+            for n in range(batch.num_rows):
+                for place, (found, _) in enumerate(_chunks([batch.column("text")[n].as_py()])):
+                    added = [pa.array([place], pa.int32()), pa.array([found.astype(np.float16).tobytes()], pa.binary())]
+                    yield pa.RecordBatch.from_arrays([*batch.slice(n, 1).columns[:3], *added], ["doc_id", "row", "quality", "place", "bag"])
+
+    found = rows.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), F.col("quality").cast("int"), "text")
+    found = written(found.mapInArrow(encode, "doc_id long, row long, quality int, place int, bag binary"), "passages")
+    model, starts, qualities, count = AttentionModel(FEATURES), [], [], 0
+    with tempfile.TemporaryFile() as file:
+        for row in found.orderBy("doc_id", "row", "place").toLocalIterator():
+            if row.place == 0:
+                starts.append(count)
+                qualities.append(row.quality > 0)
+            count += file.write(row.bag) // (2 * FEATURES)
+        if not count:
+            return model
+        file.flush()
+        return model.fit(np.memmap(file, np.float16, "r", shape=(count, FEATURES)), np.array(starts), np.array(qualities, float))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: AttentionModel, rows: int = 500) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -148,8 +195,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: AttentionModel, rows: int
         for start in range(0, batch.num_rows, rows):
             part = batch.slice(start, rows)
             texts = (t.as_py() for t in part.column("text"))
-            bags = [passages(t.encode() if isinstance(t, str) else t) for t in texts]
-            yield part, model.predict(np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])]))
+            yield part, model.predict([t.encode() if isinstance(t, str) else t for t in texts])
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:

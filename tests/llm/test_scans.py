@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from strata.llm.class_model import class_scores
 from strata.llm.decontamination import SeedIndex, benchmark_overlaps, without_benchmark
 from strata.llm.licences import file_licences
 from strata.llm.mixing import mix_sources, mixed_corpus
-from strata.llm.quality import held_out, keep_good, score_quality, train_quality
+from strata.llm.quality import FEATURES, PASSAGE_BYTES, AttentionModel, held_out, keep_good, passages, score_quality, train_quality
 from strata.llm.secrets import find_secrets, redact_secrets
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +54,17 @@ def test_quality_is_learned_for_held_out_documents(docs, labels):
     assert {r.score for r in score_quality(docs, untaught).collect()} == {0.5}
 
 
+def test_quality_does_not_depend_on_length(docs, labels):
+    model = train_quality(docs, labels)
+    block = " ".join(words(random.Random(2), 2000)).encode()[: 4 * PASSAGE_BYTES]
+    short, long, longest = model.predict([block, block * 200, block * 2000])
+    assert math.isclose(short, long, rel_tol=1e-6) and math.isclose(short, longest, rel_tol=1e-6)
+    # texts longer than a chunk are learned from as a whole, too
+    rows = np.concatenate([passages(block * 2000), passages(block.upper())])
+    taught = AttentionModel(FEATURES).fit(rows, np.array([0, 8000]), np.array([1.0, 0.0]), steps=40)
+    assert taught.predict([block])[0] > 0.8 > 0.2 > taught.predict([block.upper()])[0]
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     rng = random.Random(3)
     item = words(rng, 30)
