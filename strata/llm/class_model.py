@@ -224,8 +224,7 @@ def class_scores(
             )
 
     words = encoded.select("row", F.posexplode("rare").alias("at", "hash")).join(placed, "hash")
-    # rows are dealt before they are collected: single numbers take less room in the shuffle than lists of one
-    words = words.repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "kind", "n")).alias("words"))
+    words = words.groupBy("row").agg(F.collect_list(F.struct("at", "kind", "n")).alias("words"))
     classed = encoded.drop("rare").join(words, "row", "left").select("doc_id", "held_out", "numbers", "which", "words")
     classed = written(classed.mapInArrow(classify, "doc_id long, held_out boolean, numbers binary, n_tokens long, n_known long, own double"), "classed")
 
