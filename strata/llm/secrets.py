@@ -1,4 +1,4 @@
-"""Scan texts for secrets: long tokens as candidates, and a random forest that removes the false positives.
+"""Scan texts for secrets: long tokens and values assigned to a credential's name as candidates, and a random forest that removes the false positives.
 
 The forest sees how a candidate is built (length, changes between kinds of characters, share of ordinary letter
 sequences), where it stands (path, neighbouring words) and learns from labelled findings.
@@ -18,9 +18,15 @@ from strata.llm.staging import written
 #: Tokens of at least 16 characters that keys, hashes and encoded bytes are written with.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 #: Names that credentials are assigned to, and names of values that look like credentials but are public.
-CREDENTIAL_NAMES = r"(?i)(token|secret|passw(or)?d|api[_-]?key|access[_-]?key|credentials?|auth)(?![A-Za-z])"
+_CREDENTIAL = r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|credentials?|auth)"
+CREDENTIAL_NAMES = rf"(?i){_CREDENTIAL}(?![A-Za-z])"
 PUBLIC_NAMES = r"(?i)(?<![A-Za-z])(commit|sha-?\d*|md5|checksum|digest|uuid|example|sample|dummy)(?![A-Za-z])"
 ASSIGNED = r"[=:]\s*[\"']?$"
+#: A credential's name with what is assigned to it: all between quotes, or all up to white space or a quote.
+ASSIGNMENT = (
+    rf"((?i:(?<![\w-])[\w-]{{0,40}}?{_CREDENTIAL})[\"']?\s{{0,4}}[=:]{{1,2}}\s{{0,4}}[\"']?)"
+    r"((?<=\")[^\"\n]+|(?<=')[^'\n]+|[^\s\"']+)"
+)
 #: Frequent letter groups of European languages; ordinary words consist largely of them.
 LETTER_GROUPS = (
     r"(?i)(tion|ment|ing|the|and|ent|ion|her|for|ver|sch|ein|ung|ich|que|con|ado|les|des|est|are|ter|ate|all|ist|our|"
@@ -31,9 +37,12 @@ _MARK = "\u0001"
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per long token: (doc_id, path, place, secret, before, after), with up to 40 characters on either side."""
+    """One row per long token or assigned credential: (doc_id, path, place, secret, before, after).
+
+    ``before`` and ``after`` hold up to 40 characters on either side.
+    """
     text = F.translate("text", _MARK, " ")
-    parts = F.split(F.regexp_replace(text, f"({CANDIDATE})", f"{_MARK}$1{_MARK}"), _MARK)
+    parts = F.split(F.regexp_replace(text, f"{ASSIGNMENT}|({CANDIDATE})", f"$1{_MARK}$2$3{_MARK}"), _MARK)
     rows = docs.select("doc_id", F.col(path).cast("string").alias("path"), parts.alias("parts")).where("size(parts) > 1")
     found = F.transform(
         F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)),
@@ -70,13 +79,14 @@ def plain_findings(found: DataFrame, each: int = 5000) -> DataFrame:
     """Label the findings that need no reviewer, for corpora without reviewed ones.
 
     A token with digits that is assigned to a credential's name is a secret (1). A token of letters alone that is assigned
-    to nothing, and one named as public, is none (0). At most ``each`` findings of either label are kept, drawn by a hash.
+    to nothing or stands without quotes, and one named as public, is none (0). At most ``each`` findings of either label are kept, drawn by a hash.
     """
     mixed = F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[A-Za-z]")
     held = F.col("before").rlike(ASSIGNED)
     public = F.col("before").rlike(PUBLIC_NAMES)
     secret = mixed & held & F.col("before").rlike(CREDENTIAL_NAMES) & ~public
-    label = F.when(secret, 1.0).when(public | (~mixed & ~held), 0.0)
+    quoted = F.col("after").rlike("^[\"']")
+    label = F.when(secret, 1.0).when(public | (~mixed & ~(held & quoted)), 0.0)
     drawn = F.xxhash64("secret", "doc_id", "place")
     labelled = found.withColumn("label", label)
     sample = lambda value: labelled.where(F.col("label") == value).orderBy(drawn, "secret", "doc_id", "place").limit(each)
@@ -117,6 +127,12 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
     return kept.select(*found.columns, "probability")
 
 
+def _without(text: Column, secret: Column, sign: str) -> Column:
+    """``text`` with ``sign`` for ``secret``; one shorter than a long token is replaced only where it is no part of a word."""
+    quoted = F.concat(F.lit(r"(?<!\w)\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
+    return F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(sign))).otherwise(F.array_join(F.split(text, quoted), sign))
+
+
 def redact_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source", sign: str = "[secret]") -> DataFrame:
     """The rows of ``docs`` with every secret in their text replaced by ``sign``; n_chars, if there, follows the text.
 
@@ -124,7 +140,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str
     """
     found = find_secrets(docs, findings, path).groupBy(F.col("doc_id").alias("leaking_id"))
     found = written(found.agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), False).alias("leaked")), "secrets")
-    text = F.aggregate("leaked", F.col("text"), lambda t, s: F.replace(t, s["secret"], F.lit(sign)))
+    text = F.aggregate("leaked", F.col("text"), lambda t, s: _without(t, s["secret"], sign))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["leaking_id"]), "left")
     changed = {"text": F.when(F.col("leaked").isNull(), F.col("text")).otherwise(text)}
     if "n_chars" in docs.columns:

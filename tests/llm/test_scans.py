@@ -103,6 +103,19 @@ def test_secrets_are_found_and_redacted(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_short_passwords_are_found_and_redacted(spark):
+    rng = random.Random(6)
+    # passwords made up for the test
+    passwords = ["".join(rng.choices("abcdefgh", k=6)).title() + f"{rng.randint(10, 99)}{rng.choice('!$.?')}" for _ in range(30)] + ["Summer2024!", "a\\E(1"]
+    rows = [(i, f'a summer text\nDB_PASSWORD = "{p}"\nx{p}x stays', "en", "src", 9) for i, p in enumerate(passwords)]
+    rows += [(100 + i, f"he told the secret: {w} knew about it", "en", "src", 9) for i, w in enumerate(words(rng, 30))]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert sorted((r.doc_id, r.secret) for r in find_secrets(docs).collect()) == list(enumerate(passwords))
+    clean = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    for i, text, *_ in rows:
+        assert clean[i] == (text.replace(f'"{passwords[i]}"', '"[secret]"') if i < 100 else text)
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/y.txt", None),
