@@ -6,9 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
-# Spark prints doubles at or above 1e7, or below 1e-3, in scientific notation; the key text wants plain digits.
-_SCIENTIFIC_LOW = 1e-3
-_SCIENTIFIC_HIGH = 1e7
+
+def _plain_digits(scientific: Column) -> Column:
+    """``1.5E-4`` as ``0.00015`` and ``-1.25E9`` as ``-1250000000.0``: the same digits without an exponent."""
+    mantissa, exponent = F.substring_index(scientific, "E", 1), F.substring_index(scientific, "E", -1).cast("int")
+    digits = F.regexp_replace(F.translate(mantissa, "-.", ""), "0+$", "")
+    whole = exponent + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    fraction = F.substring(digits, whole + 1, F.length(digits))
+    large = F.concat(F.rpad(digits, whole, F.lit("0")), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.concat(F.when(mantissa.startswith("-"), "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
 
 
 def text_of(col: Column | str, dtype: DataType) -> Column:
@@ -20,11 +27,8 @@ def text_of(col: Column | str, dtype: DataType) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if not isinstance(dtype, (DoubleType, FloatType)):
         return c.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    scientific = (F.abs(c) >= _SCIENTIFIC_HIGH) | ((c != 0) & (F.abs(c) < _SCIENTIFIC_LOW))
-    return F.when(scientific & ~F.isnan(c), plain).otherwise(c.cast("string"))
+    text = c.cast("string")
+    return F.when(text.contains("E"), _plain_digits(text)).otherwise(text)
 
 
 def hash_key(cols: list[tuple[str, DataType]], sep: str = "||") -> Column:

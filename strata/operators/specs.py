@@ -28,15 +28,15 @@ PLAIN_NAME = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """One silver column of an entity."""
+    """One silver column of an entity. Without an ``ordinal`` it keeps its place in the given order."""
 
     entity: str
-    ordinal: int
     source_expr: str
     target_col: str
     data_type: str
     transform: str | None = None
     is_active: int = 1
+    ordinal: int | None = None
 
     @property
     def is_plain_name(self) -> bool:
@@ -50,7 +50,7 @@ def parse_keys(primary_key: str | None) -> list[str]:
 
 def active_specs(specs: Iterable[ColumnSpec]) -> list[ColumnSpec]:
     """Active specs in ordinal order."""
-    return sorted((s for s in specs if s.is_active == 1), key=lambda s: s.ordinal)
+    return sorted((s for s in specs if s.is_active == 1), key=lambda s: s.ordinal or 0)
 
 
 def check_contract(columns: Sequence[str], specs: Sequence[ColumnSpec], keys: Sequence[str]) -> list[tuple[str, str]]:
@@ -195,5 +195,5 @@ def infer_column_spec(df: DataFrame, entity: str) -> list[ColumnSpec]:
         kind = "string"
         if row[f"c{j}_n"] > 0:
             kind = next((k for k in TYPE_ORDER if row[f"c{j}_{k}"] == 0), "string")
-        specs.append(ColumnSpec(entity, ordinal, name, snake_case(name), kind, None, 1))
+        specs.append(ColumnSpec(entity, name, snake_case(name), kind, ordinal=ordinal))
     return specs

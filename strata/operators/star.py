@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -102,13 +102,18 @@ def with_dense_id(df: DataFrame, name: str, order_col: str, num_partitions: int
     return numbered.drop("_range", "_mono", "_offset")
 
 
-def flatten_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], columns: Sequence[Column | str]) -> DataFrame:
-    """Inner-join a fact to each dimension on ``fact[fact_key] == dim[dim_key]`` and project ``columns``.
+def flatten_star(fact: DataFrame, row_id: str, dims: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Match every fact row to one row of each per-row dimension, and keep the rows found in all of them.
 
-    Per-trip dimensions are as large as the fact, so no broadcast is forced; when the tables are written bucketed
-    on their ids the joins need no shuffle.
+    ``dims`` maps the id that fact and dimension share to the dimension. In a per-row star these ids equal the fact's
+    ``row_id``, so every join can use that one column: with all tables bucketed on their ids, no join moves a row. A fact
+    with other ids is no such star and stops the job. The dimensions are as large as the fact, so they are never broadcast.
     """
-    out = fact
-    for dim, fact_key, dim_key in dims:
-        out = out.join(dim, out[fact_key] == dim[dim_key], "inner")
+    per_row = F.lit(True)
+    for key in dims:
+        per_row = per_row & F.col(key).eqNullSafe(F.col(row_id))
+    out = fact.where(F.when(per_row, True).otherwise(F.raise_error(F.lit(f"ids that differ from {row_id}"))))
+    for key, dim in dims.items():
+        dim = dim.withColumnRenamed(key, "_id").hint("merge")
+        out = out.join(dim, F.col(row_id) == F.col("_id")).drop("_id")
     return out.select(*columns)

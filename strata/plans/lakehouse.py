@@ -20,9 +20,10 @@ supplied directly (see ``render_model``). Config SQL runs with the job's rights.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -139,11 +140,12 @@ class Lakehouse:
         columns: Sequence[ColumnSpec],
         models: Sequence[ModelSpec],
     ) -> None:
-        """Store the pipeline definition as the three config tables, replacing earlier versions."""
+        """Store the pipeline definition as the three config tables, replacing earlier versions. Columns without an
+        ordinal are numbered in the order given."""
         spark = self.spark
         replace_table(spark.createDataFrame([tuple(e.__dict__.values()) for e in entities], ENTITY_SCHEMA),
                       "meta.entities", self.root)
-        replace_table(spark.createDataFrame([_column_row(c) for c in columns], COLUMN_SCHEMA), "meta.columns", self.root)
+        replace_table(self._column_rows(columns), "meta.columns", self.root)
         replace_table(spark.createDataFrame([tuple(m.__dict__.values()) for m in models], MODEL_SCHEMA),
                       "meta.gold_models", self.root)
 
@@ -153,24 +155,54 @@ class Lakehouse:
         configured = {r["entity"] for r in self.spark.table("meta.columns").select("entity").distinct().collect()}
         new = [s for s in specs if s.entity not in configured]
         if new:
-            append_table(self.spark.createDataFrame([_column_row(c) for c in new], COLUMN_SCHEMA), "meta.columns",
-                         self.root)
+            append_table(self._column_rows(new), "meta.columns", self.root)
         return sorted({s.entity for s in new})
 
+    def add_entity(self, spec: EntitySpec, columns: Sequence[ColumnSpec]) -> None:
+        """Add a source by config rows alone: one for the entity and one for each silver column. The rows of other
+        entities are not touched; an entity that has rows already raises ``ValueError``."""
+        astray = sorted({c.entity for c in columns} - {spec.entity})
+        if astray:
+            raise ValueError(f"columns of other entities: {astray}")
+        for table in ("meta.entities", "meta.columns"):
+            if not self.spark.table(table).filter(F.col("entity") == spec.entity).isEmpty():
+                raise ValueError(f"entity {spec.entity!r} is configured already in {table}")
+        # The columns go first: an entity becomes visible to a refresh only once it can be conformed.
+        append_table(self._column_rows(columns), "meta.columns", self.root)
+        append_table(self.spark.createDataFrame([tuple(spec.__dict__.values())], ENTITY_SCHEMA), "meta.entities", self.root)
+
+    def change_entity(self, name: str, **changes) -> EntitySpec:
+        """Change fields of one active entity, e.g. its source path or ``is_active``; all other rows stay."""
+        changed = replace(self.entity(name), **changes)
+        entities = self.spark.table("meta.entities")
+        row = self.spark.createDataFrame([tuple(changed.__dict__.values())], ENTITY_SCHEMA)
+        others = entities.filter((F.col("entity") != name) | (F.col("is_active") != 1))
+        replace_table(others.unionByName(row), "meta.entities", self.root)
+        return changed
+
+    def _column_rows(self, specs: Iterable[ColumnSpec]) -> DataFrame:
+        """Config rows of column specs; one without an ordinal gets its place among the given ones of its entity."""
+        places: Counter[str] = Counter()
+        rows = []
+        for c in specs:
+            places[c.entity] += 1
+            ordinal = places[c.entity] if c.ordinal is None else c.ordinal
+            rows.append((c.entity, ordinal, c.source_expr, c.target_col, c.data_type, c.transform, c.is_active))
+        return self.spark.createDataFrame(rows, COLUMN_SCHEMA)
+
     def save_table(self, df: DataFrame, name: str) -> str:
         """Replace any layer table, e.g. a reference lookup read by gold models."""
         return replace_table(df, name, self.root)
 
     def entity(self, name: str) -> EntitySpec:
-        """The active config row of an entity; unknown or inactive entities raise ``ValueError``."""
+        """The active config row of an entity; ``ValueError`` unless there is exactly one."""
         rows = (
             self.spark.table("meta.entities")
             .filter((F.col("entity") == name) & (F.col("is_active") == 1))
-            .limit(1)
             .collect()
         )
-        if not rows:
-            raise ValueError(f"entity {name!r} is unknown or inactive")
+        if len(rows) != 1:
+            raise ValueError(f"entity {name!r} has {len(rows)} active config rows, not one")
         return EntitySpec(**rows[0].asDict())
 
     def active_entities(self) -> list[str]:
@@ -353,7 +385,3 @@ class Lakehouse:
             raise StepFailed("entities", failed)
         self.build_models(batch_id)
         return batch_id
-
-
-def _column_row(c: ColumnSpec) -> tuple:
-    return (c.entity, c.ordinal, c.source_expr, c.target_col, c.data_type, c.transform, c.is_active)

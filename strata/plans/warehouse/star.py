@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import PAYMENT_TYPE_NAMES, RATE_CODE_NAMES, decode_or_null, parse_exact_timestamp, weekday
-from strata.operators.star import with_dense_id
+from strata.operators.star import flatten_star, with_dense_id
 
 AMOUNTS = [
     "fare_amount",
@@ -25,16 +25,17 @@ AMOUNTS = [
 ]
 ORDER_COLUMN = "export_seq"
 
-DIMENSIONS = [
-    "datetime_dim",
-    "passenger_count_dim",
-    "trip_distance_dim",
-    "rate_code_dim",
-    "pickup_location_dim",
-    "dropoff_location_dim",
-    "payment_type_dim",
-]
-TABLES = [*DIMENSIONS, "fact_table"]
+#: The eight tables and the column that numbers their rows.
+IDS = {
+    "datetime_dim": "datetime_id",
+    "passenger_count_dim": "passenger_count_id",
+    "trip_distance_dim": "trip_distance_id",
+    "rate_code_dim": "rate_code_id",
+    "pickup_location_dim": "pickup_location_id",
+    "dropoff_location_dim": "dropoff_location_id",
+    "payment_type_dim": "payment_type_id",
+    "fact_table": "trip_id",
+}
 
 
 def parsed_export(export: DataFrame) -> DataFrame:
@@ -177,40 +178,9 @@ ANALYTICS_COLUMNS = [
 
 
 def analytics_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """The star flattened back into one wide table: the fact inner-joined to all seven dimensions on their ids.
-
-    Used on exported tables; when they are written bucketed by id, the seven joins need no shuffle.
-    """
-    fact = tables["fact_table"].alias("f")
-    keys = {
-        "datetime_dim": "datetime_id",
-        "passenger_count_dim": "passenger_count_id",
-        "trip_distance_dim": "trip_distance_id",
-        "rate_code_dim": "rate_code_id",
-        "pickup_location_dim": "pickup_location_id",
-        "dropoff_location_dim": "dropoff_location_id",
-        "payment_type_dim": "payment_type_id",
-    }
-    out = fact
-    for dim, key in keys.items():
-        d = tables[dim].alias(dim)
-        out = out.join(d, F.col(f"f.{key}") == F.col(f"{dim}.{key}"), "inner")
-    pick = {
-        "trip_id": "f.trip_id",
-        "VendorID": "f.VendorID",
-        "tpep_pickup_datetime": "datetime_dim.tpep_pickup_datetime",
-        "tpep_dropoff_datetime": "datetime_dim.tpep_dropoff_datetime",
-        "passenger_count": "passenger_count_dim.passenger_count",
-        "trip_distance": "trip_distance_dim.trip_distance",
-        "rate_code_name": "rate_code_dim.rate_code_name",
-        "pickup_latitude": "pickup_location_dim.pickup_latitude",
-        "pickup_longitude": "pickup_location_dim.pickup_longitude",
-        "dropoff_latitude": "dropoff_location_dim.dropoff_latitude",
-        "dropoff_longitude": "dropoff_location_dim.dropoff_longitude",
-        "payment_type_name": "payment_type_dim.payment_type_name",
-        **{a: f"f.{a}" for a in AMOUNTS},
-    }
-    return out.select(*[F.col(src).alias(name) for name, src in pick.items()])
+    """The stored star flattened back into one wide table: each fact row with its row of all seven dimensions."""
+    dims = {key: tables[name] for name, key in IDS.items() if name != "fact_table"}
+    return flatten_star(tables["fact_table"], "trip_id", dims, ANALYTICS_COLUMNS)
 
 
 def analytics_rows(trips: DataFrame) -> DataFrame:

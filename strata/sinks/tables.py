@@ -1,8 +1,9 @@
 """Layer tables in the session catalog, stored as Parquet under a lakehouse root.
 
 A replacement writes a fresh version folder and re-points the table only after the write succeeds, so a failed
-write leaves the old table readable. Readers that opened the old version keep reading it. This is not an atomic
-swap for concurrent readers and writers; use a transactional table format where that matters.
+write leaves the old table readable. Readers that opened the old version keep reading it. While the columns stay the
+same, the table is moved to the new folder in one step and readers always find it; a table whose columns change is
+dropped and created anew. Old version folders stay until their owner clears them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.sources.catalog import quote
 
@@ -30,10 +32,30 @@ def _split(name: str) -> tuple[str, str]:
     return schema, table
 
 
-def _register(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+def _layout(spark: SparkSession, name: str) -> tuple[str, tuple[str, int] | None]:
+    """Columns of a catalog table, and its key and number of buckets if it has any."""
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()}
+    buckets = details.get("Num Buckets")
+    bucketed = (details["Bucket Columns"].strip("[]`"), int(buckets)) if buckets else None
+    return spark.table(quote(name)).schema.simpleString(), bucketed
+
+
+def _register(
+    spark: SparkSession, name: str, location: str, schema: StructType, bucketed: tuple[str, int] | None = None
+) -> None:
+    """Point the catalog's table at a new version folder, which holds ``schema``."""
     loc = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION '{loc}'")
+    if spark.catalog.tableExists(name) and _layout(spark, name) == (schema.simpleString(), bucketed):
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{loc}'")
+        spark.catalog.refreshTable(name)
+        return
+    columns = clause = ""
+    if bucketed:
+        key, buckets = bucketed
+        columns = f"({', '.join(f'{quote(f.name)} {f.dataType.simpleString()}' for f in schema)})"
+        clause = f"CLUSTERED BY ({quote(key)}) SORTED BY ({quote(key)}) INTO {buckets} BUCKETS"
+    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    spark.sql(f"CREATE TABLE {quote(name)} {columns} USING parquet {clause} LOCATION '{loc}'")
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -59,7 +81,24 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
     ensure_schema(spark, schema, root)
     location = os.path.join(root, schema, table, f"v-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(location)
-    _register(spark, name, location)
+    _register(spark, name, location, df.schema)
+    return location
+
+
+def replace_bucketed_table(df: DataFrame, name: str, root: str, key: str, buckets: int) -> str:
+    """Replace a table by one whose files are dealt out and sorted by ``key``. Tables with equally many buckets join on
+    their keys without a shuffle.
+
+    Every task writes one file for each bucket it has rows of, so the rows should come grouped by ``key`` already.
+    """
+    spark = df.sparkSession
+    schema, table = _split(name)
+    ensure_schema(spark, schema, root)
+    location = os.path.join(root, schema, table, f"v-{uuid.uuid4().hex}")
+    written = f"{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(written)
+    spark.sql(f"DROP TABLE {quote(written)}")  # only its entry: the files lie in a named folder
+    _register(spark, name, location, df.schema, (key, buckets))
     return location
 
 
@@ -83,7 +122,7 @@ def append_table(df: DataFrame, name: str, root: str) -> None:
         return
     location = os.path.join(root, schema, table, "data")
     df.write.mode("append").parquet(location)
-    _register(spark, name, location)
+    _register(spark, name, location, df.schema)
 
 
 def create_table_as(spark: SparkSession, name: str, sql: str, root: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -25,11 +27,14 @@ def scan_csv_raw(
     null_value: str | None = None,
     mode: str = "PERMISSIVE",
     schema: str | StructType | None = None,
+    multiline: bool | None = False,
 ) -> DataFrame:
     """CSV with every column read as text, or with a declared ``schema``. A NULL ``header`` means no header; an empty delimiter or null token
-    keeps Spark's default. Whitespace is kept exactly as landed."""
+    keeps Spark's default. Whitespace is kept exactly as landed. Quoted text may hold line breaks only with ``multiline``,
+    which reads each file in one task."""
     reader = (
         spark.read.option("header", bool(header))
+        .option("multiLine", bool(multiline))
         .option("inferSchema", False)
         .option("mode", mode)
         .option("ignoreLeadingWhiteSpace", False)
@@ -45,12 +50,21 @@ def scan_csv_raw(
     return reader.csv(path)
 
 
-def scan_csv_inferred(spark: SparkSession, uri: str, sep: str = ",", null_value: str | None = None) -> DataFrame:
-    """A headed CSV with inferred column types (one pass to infer, one to read)."""
-    reader = spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
+def scan_csv_inferred(
+    spark: SparkSession, uri: str, sep: str = ",", null_value: str | None = None, text: Sequence[str] = ()
+) -> DataFrame:
+    """A headed CSV with inferred column types (one pass to infer, one to read).
+
+    Columns named in ``text`` stay text exactly as delivered, also where all their values look like numbers or dates.
+    Quotes inside quoted text are doubled, and quoted text may hold separators and line breaks. So a file can't be split
+    between tasks: large deliveries should come as many files. Empty fields are NULL.
+    """
+    options = {"header": True, "sep": sep, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"'}
     if null_value:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(uri)
+        options["nullValue"] = null_value
+    inferred = spark.read.options(**options, inferSchema=True).csv(uri).schema
+    fields = [StructField(f.name, StringType() if f.name in text else f.dataType) for f in inferred]
+    return spark.read.options(**options).schema(StructType(fields)).csv(uri)
 
 
 def _json_reader(spark: SparkSession, mode: str, schema: str | StructType | None):
@@ -94,7 +108,8 @@ def scan_source(
     if fmt == "parquet":
         return scan_parquet(spark, path, declared)
     if fmt == "csv":
-        return scan_csv_raw(spark, path, header=header, delimiter=delimiter, null_value=null_value, schema=declared)
+        return scan_csv_raw(spark, path, header=header, delimiter=delimiter, null_value=null_value, schema=declared,
+                            multiline=multiline)
     if fmt == "json":
         scan = scan_json_multiline if multiline else scan_json_lines
         return scan(spark, path, schema=declared)

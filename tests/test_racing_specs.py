@@ -95,11 +95,11 @@ def test_snake_case_rule():
 
 def test_spec_rows_are_added_only_for_new_entities(spark):
     lake = Lakehouse(spark, run_dir(spark, "racing-specs-test"))
-    kept = [ColumnSpec("circuits", 1, "circuitId", "circuit_id", "string", None, 1)]
+    kept = [ColumnSpec("circuits", "circuitId", "circuit_id", "string", ordinal=1)]
     lake.save_config([], kept, [])
     proposed = [
-        ColumnSpec("circuits", 1, "circuitId", "circuit_id", "int", None, 1),
-        ColumnSpec("races", 1, "season", "season", "int", None, 1),
+        ColumnSpec("circuits", "circuitId", "circuit_id", "int", ordinal=1),
+        ColumnSpec("races", "season", "season", "int", ordinal=1),
     ]
     assert lake.add_column_specs(proposed) == ["races"]
     assert lake.add_column_specs(proposed) == []
@@ -127,9 +127,9 @@ def test_schema_drift_check_matches_brute_force(spark, folder):
 
 def test_drift_reports_missing_columns_and_bad_keys():
     specs = [
-        ColumnSpec("e", 1, "circuitId", "circuit_id", "string", None, 1),
-        ColumnSpec("e", 2, "Location", "location", "string", None, 1),
-        ColumnSpec("e", 3, "concat_ws(' ', name.givenName)", "full_name", "string", None, 1),
+        ColumnSpec("e", "circuitId", "circuit_id", "string", ordinal=1),
+        ColumnSpec("e", "Location", "location", "string", ordinal=2),
+        ColumnSpec("e", "concat_ws(' ', name.givenName)", "full_name", "string", ordinal=3),
     ]
     # Case matters, extra columns pass, and expressions are not checked.
     assert check_contract(["circuitId", "location", "extra"], specs, ["circuit_id", "circuitId"]) == [

@@ -48,6 +48,6 @@ def test_ids_do_not_depend_on_partitioning(spark, medium_dir):
 
 def test_build_exports_every_table_with_one_row_per_trip(spark, small_dir):
     counts = {r["table_name"]: r["row_count"] for r in queries.trip_warehouse_build_query(spark, small_dir).collect()}
-    assert sorted(counts) == sorted(star.TABLES)
+    assert sorted(counts) == sorted(star.IDS)
     assert len(set(counts.values())) == 1
     assert counts["fact_table"] == queries.fact_table_query(spark, small_dir).count()
