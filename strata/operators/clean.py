@@ -106,6 +106,23 @@ def first_by(
     return best.select(*[F.col(c) if c in keys else F.col(names[c]).alias(c) for c in df.columns])
 
 
+def recency(columns: Sequence[str], event_col: str) -> Column:
+    """A struct of ``columns`` that sorts the latest ``event_col`` (a timestamp_ntz) first. Rows of the same time are told
+    apart by the other columns, in order, ascending, NULLs last."""
+    age = F.lit("9999-12-31").cast("timestamp_ntz") - F.col(event_col)
+    fields = [F.col(event_col).isNull().alias("_undated"), age.alias("_age")]
+    for c in columns:
+        fields += [F.col(c).isNull().alias(f"_no_{c}"), F.col(c)]
+    return F.struct(*fields)
+
+
+def newest_by(df: DataFrame, keys: Sequence[str], event_col: str) -> DataFrame:
+    """One row per key: the first by ``recency``, whatever the order of the rows. Combined map-side, like ``first_by``."""
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.min(recency(others, event_col)).alias("_best"))
+    return best.select(*[c if c in keys else F.col(f"_best.{c}") for c in df.columns])
+
+
 def dedupe_keys(df: DataFrame, keys: Sequence[str] | None, order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per business key (see ``first_by``); without keys it is ``dedupe_rows``."""
     if not keys:

@@ -53,6 +53,18 @@ def partition_counts(df: DataFrame, cols: Sequence[str], name: str = "row_count"
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
+def value_usage(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """How many rows of each table hold each value of ``column``: one row per value found in any of them, NULL included, and
+    one count per table, under the table's name. Only counts are shuffled, so a frequent value is no hot key."""
+    used: DataFrame | None = None
+    for name, df in tables.items():
+        rows = df.select(column, *[F.lit(int(other == name)).alias(other) for other in tables])
+        used = rows if used is None else used.unionByName(rows)
+    if used is None:
+        raise ValueError("value_usage needs at least one table")
+    return used.groupBy(column).agg(*[F.sum(name).alias(name) for name in tables])
+
+
 def table_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """One row per named table: ``table_name`` and its row count as column ``name``. Each count is a partial and
     final aggregate, so only one number per task is shuffled."""

@@ -15,12 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.profile import value_usage
 from strata.operators.specs import check_contract, compile_column, infer_column_spec
 from strata.plans.incremental import IncrementalTable
 from strata.plans.lakehouse import Lakehouse, MAX_PARALLEL_ENTITIES
 from strata.plans.racing import config, reports
 from strata.plans.racing.pipeline import RacingFrames, open_racing_lakehouse
 from strata.session import run_dir
+from strata.sources.catalog import lookup_from_groups, scan_table
 
 
 def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +139,16 @@ def column_spec_inference_query(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.table("meta.columns").select("entity", "ordinal", "source_expr", "target_col", "data_type")
 
 
+def refresh_nationality_lookup(spark: SparkSession, tables_dir: str, groups: DataFrame) -> DataFrame:
+    """Replace the stored nationality lookup by one built from a list of nationalities per region, and report how well it
+    covers the silver tables: per nationality its number of regions, drivers and constructors."""
+    lake = Lakehouse(spark, run_dir(spark, "nationality-lookup"))
+    lake.save_table(lookup_from_groups(groups, "nationality", "region"), config.REGIONS_TABLE)
+    f = frames(spark, tables_dir)
+    tables = {"regions": scan_table(spark, config.REGIONS_TABLE), "drivers": f.silver("drivers"), "constructors": f.silver("constructors")}
+    return value_usage(tables, "nationality")
+
+
 # ------------------------------------------------------------ file-landing jobs
 
 
@@ -218,12 +230,12 @@ def run_log_report(spark: SparkSession, landing: str, regions: DataFrame) -> Dat
 RESULT_BATCH_YEARS = 10
 
 
-def typed_results(landed: DataFrame) -> DataFrame:
-    """Landed result rows typed by the silver results spec, keeping ``landed_at``."""
+def typed_results(landed: DataFrame, *extra: str) -> DataFrame:
+    """Landed result rows typed by the silver results spec, keeping ``landed_at`` and the ``extra`` columns."""
     specs = [s for s in config.column_specs() if s.entity == "results" and s.target_col not in
              ("ingestion_timestamp", "source_file")]
     return landed.select(
-        *[compile_column(s) for s in specs], F.col("landed_at").cast("timestamp_ntz").alias("landed_at")
+        *[compile_column(s) for s in specs], F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), *extra
     )
 
 

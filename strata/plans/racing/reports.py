@@ -149,3 +149,16 @@ def run_log_report(log: DataFrame) -> DataFrame:
         F.col("duration_sec").alias("latest_duration_sec"),
         F.col("end_ts").alias("latest_end_ts"),
     )
+
+
+def compared_standings(known: DataFrame) -> DataFrame:
+    """Points and standings of each season's drivers in two states of the results, told apart by ``state``: ``then`` and
+    ``now``. Drivers with equal points share a standing. One that only the present state knows has no earlier standing."""
+    points = known.groupBy("season", "driver_id", "state").agg(_points())
+    ranked = points.withColumn("standing", F.rank().over(Window.partitionBy("season", "state").orderBy(F.desc("points"))))
+    picked = [
+        F.max(F.when(F.col("state") == state, F.col(c))).alias(f"{c}_{state}") for state in ("then", "now") for c in ("points", "standing")
+    ]
+    return ranked.groupBy("season", "driver_id").agg(*picked).withColumn(
+        "standing_changed", ~F.col("standing_then").eqNullSafe(F.col("standing_now"))
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
@@ -18,13 +18,13 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(quote(name))
 
 
-def lookup_from_groups(
-    spark: SparkSession, groups: Mapping[str, Sequence[str]], key: str, label: str
-) -> DataFrame:
-    """Turn ``{label: [keys]}`` into a two-column lookup table (a key listed under two labels gives two rows)."""
-    rows = [(k, lab) for lab, keys in groups.items() for k in keys]
-    schema = StructType([StructField(key, StringType(), False), StructField(label, StringType(), False)])
-    return spark.createDataFrame(rows, schema)
+def lookup_from_groups(groups: DataFrame, key: str, label: str) -> DataFrame:
+    """Turn one list of keys per label into a lookup with one row per distinct pair of key and label.
+
+    ``groups`` has two columns, the label and its list. A key listed under two labels gives two rows.
+    """
+    name, members = groups.columns
+    return groups.select(F.explode(members).alias(key), F.col(name).alias(label)).distinct()
 
 
 def register_views(spark: SparkSession, datasets: Mapping[str, str], schema: str, fmt: str = "parquet") -> list[str]:
