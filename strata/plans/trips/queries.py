@@ -27,6 +27,7 @@ from strata.plans.trips.jobs import (
     restore_done_periods,
 )
 from strata.plans.trips.silver import published_trips, rejected_trips, silver_trips
+from strata.plans.trips.summaries import span_cardinality, store_key_sketches
 from strata.session import run_dir
 from strata.sinks.files import write_partitioned
 
@@ -171,6 +172,13 @@ def approx_trip_key_cardinality_query(spark: SparkSession, tables_dir: str) -> D
     return reports.approx_trip_key_cardinality(_raw(spark, tables_dir))
 
 
+def trip_span_cardinality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trips and routes of every span of months, from one stored summary per month."""
+    path = os.path.join(run_dir(spark, "trip-summaries"), "keys")
+    store_key_sketches(_raw(spark, tables_dir), path)
+    return span_cardinality(spark, path)
+
+
 def invalid_trip_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows the validity filter rejects, with their reason, to a quarantine table; count per reason."""
     path = os.path.join(run_dir(spark, "trip-quarantine"), "quarantine")
