@@ -1,7 +1,7 @@
 """Requested monthly loads with a status trail, so that an operator sees which months loaded, failed or were skipped.
 
-Every attempt has a folder of its own beside the period ledger, ``<root>/meta/attempts/attempt=<id>``. It holds one row,
-RUNNING while the period loads and SUCCESS or FAILED afterwards, so a stopped run leaves its RUNNING row behind.
+Every attempt has a folder of its own in the period ledger, ``attempt=<id>``. It holds one row, RUNNING while the period
+loads and SUCCESS or FAILED afterwards, so a stopped run leaves its RUNNING row behind. All other jobs read the same ledger.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.trips.jobs import LEDGER_SCHEMA, TripLakehouse, done_periods, read_ledger, rows_of_files
-from strata.plans.trips.silver import with_source_period
-from strata.sinks.files import write_parquet, write_period
+from strata.plans.trips.jobs import LEDGER_SCHEMA, TripLakehouse, done_periods, list_files_without_month, read_ledger, rows_of_files
+from strata.sinks.files import write_period
 
 log = logging.getLogger(__name__)
 
@@ -29,27 +28,9 @@ def months_between(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[
     return [(n // 12, n % 12 + 1) for n in numbers]
 
 
-def _attempts(lake: TripLakehouse) -> str:
-    return os.path.join(lake.root, "meta", "attempts")
-
-
 def _record(spark: SparkSession, lake: TripLakehouse, attempt: str, period: tuple[int, int], status: str) -> None:
     row = spark.createDataFrame([(*period, status)], LEDGER_SCHEMA)
-    row.write.mode("overwrite").parquet(os.path.join(_attempts(lake), f"attempt={attempt}"))
-
-
-def load_trail(spark: SparkSession, lake: TripLakehouse) -> DataFrame:
-    """All ledger rows: those of the period ledger and one for each attempt made here."""
-    ledger = read_ledger(spark, lake)
-    row = spark.createDataFrame([], LEDGER_SCHEMA)
-    row.write.mode("append").parquet(_attempts(lake))  # the folder must be there before the first attempt
-    return ledger.union(spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True).parquet(_attempts(lake)))
-
-
-def files_without_month(raw: DataFrame) -> DataFrame:
-    """(source_file, rows) of the files whose name holds no month; no period can take them."""
-    placed = with_source_period(raw.groupBy("source_file").agg(F.count("*").alias("rows")))
-    return placed.where("year is null or month is null").select("source_file", "rows")
+    row.write.mode("overwrite").parquet(os.path.join(lake.ledger, f"attempt={attempt}"))
 
 
 def load_requested(raw: DataFrame, lake: TripLakehouse, periods: Sequence[tuple[int, int]]) -> DataFrame:
@@ -57,12 +38,12 @@ def load_requested(raw: DataFrame, lake: TripLakehouse, periods: Sequence[tuple[
 
     Returns (year, month, outcome, rows_loaded, ledger_rows). A period without a file, or whose load stops with an
     error, is FAILED and does not keep the others from loading; a second run attempts it again. Files whose name holds
-    no month are listed in ``<root>/meta/files_without_month``.
+    no month are listed apart.
     """
     spark = raw.sparkSession
-    write_parquet(files_without_month(raw), os.path.join(lake.root, "meta", "files_without_month"))
+    list_files_without_month(raw, lake)
     present = {r.source_file for r in raw.select("source_file").distinct().collect()}
-    done = {(r.year, r.month) for r in done_periods(load_trail(spark, lake)).collect()}
+    done = {(r.year, r.month) for r in done_periods(read_ledger(spark, lake)).collect()}
     outcomes = []
     for year, month in periods:
         if (year, month) in done:
@@ -81,7 +62,7 @@ def load_requested(raw: DataFrame, lake: TripLakehouse, periods: Sequence[tuple[
         outcomes.append((year, month, outcome))
 
     found = spark.createDataFrame(outcomes, "year int, month int, outcome string")
-    trail = load_trail(spark, lake).groupBy("year", "month").agg(F.count("*").alias("ledger_rows"))
+    trail = read_ledger(spark, lake).groupBy("year", "month").agg(F.count("*").alias("ledger_rows"))
     found = found.join(trail, ["year", "month"], "left")
     if any(outcome == "SUCCESS" for *_, outcome in outcomes):
         loaded = spark.read.parquet(lake.bronze).groupBy("year", "month").agg(F.count("*").alias("rows"))

@@ -7,7 +7,8 @@ A lakehouse lives under one root folder::
     <root>/silver/trips/pickup_year=/pickup_month=   silver by event month
     <root>/silver/trips_published/year=/month=       silver by source period
     <root>/gold/<table>                      star tables; the fact by source period
-    <root>/meta/ingestion_log                period ledger (append-only)
+    <root>/meta/ingestion_log                period ledger of all jobs (append-only)
+    <root>/meta/files_without_month          files that no period can take
 """
 
 from __future__ import annotations
@@ -64,6 +65,10 @@ class TripLakehouse:
     def ledger(self) -> str:
         return os.path.join(self.root, "meta", "ingestion_log")
 
+    @property
+    def files_without_month(self) -> str:
+        return os.path.join(self.root, "meta", "files_without_month")
+
 
 # ---------------------------------------------------------------- silver and gold
 
@@ -110,7 +115,7 @@ def build_gold(spark: SparkSession, zones: DataFrame, lake: TripLakehouse, perio
             period_rows = fact.where((F.col("year") == year) & (F.col("month") == month))
             write_period(period_rows, lake.gold("fact_taxi_trips"), year, month)
     for name, df in tables.items():
-        write_parquet(df.coalesce(1), lake.gold(name))
+        write_parquet(df, lake.gold(name))
     return gold_counts(spark, lake)
 
 
@@ -159,13 +164,20 @@ def init_ledger(spark: SparkSession, lake: TripLakehouse, initial: DataFrame | N
 
 
 def read_ledger(spark: SparkSession, lake: TripLakehouse) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(lake.ledger)
+    """All ledger rows, those of single attempts in folders of their own included."""
+    return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True).parquet(lake.ledger)
+
+
+def list_files_without_month(raw: DataFrame, lake: TripLakehouse) -> None:
+    """Store (source_file, rows) of the files whose name holds no month, so that an operator sees what is not loaded."""
+    placed = with_source_period(raw.groupBy("source_file").agg(F.count("*").alias("rows")))
+    write_parquet(placed.where("year is null or month is null").select("source_file", "rows"), lake.files_without_month)
 
 
 def mark_loaded(spark: SparkSession, lake: TripLakehouse, periods: Sequence[tuple[int, int]]) -> None:
     """Append one SUCCESS row per period (only ever called after the period's data is written)."""
     rows = [(int(y), int(m), "SUCCESS") for y, m in periods]
-    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(lake.ledger)
+    spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(lake.ledger)
 
 
 def _in_periods(periods: Sequence[tuple[int, int]]):
@@ -180,9 +192,11 @@ def ingest_new_periods(raw: DataFrame, lake: TripLakehouse) -> DataFrame:
     repeats kept, then record each in the ledger. Returns (year, month, rows_loaded) for this run's periods.
 
     All pending periods are written by one job with dynamic partition overwrite, so each replaces only its own
-    partition (including a partial one left by a stopped run) and done periods stay as they were.
+    partition (including a partial one left by a stopped run) and done periods stay as they were. Files whose name holds
+    no month are listed apart.
     """
     spark = raw.sparkSession
+    list_files_without_month(raw, lake)
     files = pending_files(raw, read_ledger(spark, lake))
     pending = list(files)
     schema = StructType([StructField("year", IntegerType()), StructField("month", IntegerType()),
@@ -209,9 +223,11 @@ def backfill_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> D
     """Process pending source periods one at a time, ascending: bronze load, published silver partition, fact
     partition, then the ledger row. Dimensions are rebuilt from all periods after the last one.
 
-    Returns (year, month, bronze_rows, silver_rows, fact_rows) for the processed periods.
+    Returns (year, month, bronze_rows, silver_rows, fact_rows) for the processed periods. Files whose name holds no month
+    are listed apart.
     """
     spark = raw.sparkSession
+    list_files_without_month(raw, lake)
     pending = pending_files(raw, read_ledger(spark, lake))
     results = []
     for (year, month), files in pending.items():
@@ -235,7 +251,7 @@ def build_dimensions(spark: SparkSession, zones: DataFrame, lake: TripLakehouse)
     tables = gold_tables(read_published(spark, lake), zones)
     tables.pop("fact_taxi_trips")
     for name, df in tables.items():
-        write_parquet(df.coalesce(1), lake.gold(name))
+        write_parquet(df, lake.gold(name))
 
 
 def period_counts(spark: SparkSession, lake: TripLakehouse, periods: Sequence[tuple[int, int]]) -> DataFrame:
@@ -296,7 +312,7 @@ def publish_and_reconcile(spark: SparkSession, lake: TripLakehouse, view_schema:
     manifest = manifests[0]
     for m in manifests[1:]:
         manifest = manifest.unionByName(m)
-    write_parquet(manifest.coalesce(1), os.path.join(lake.root, "serving_manifest"))
+    write_parquet(manifest, os.path.join(lake.root, "serving_manifest"))
     register_views(spark, served_paths, view_schema)
     built = table_counts({name: spark.read.parquet(lake.gold(name)) for name in GOLD_TABLES}, "built_rows")
     served = table_counts({name: query_files(spark, lake.served(name)) for name in GOLD_TABLES}, "served_rows")

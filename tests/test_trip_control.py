@@ -6,8 +6,8 @@ import os
 from collections import Counter
 
 from strata.plans.trips import queries
-from strata.plans.trips.control import files_without_month, load_requested, months_between
-from strata.plans.trips.jobs import TripLakehouse, init_ledger
+from strata.plans.trips.control import load_requested, months_between
+from strata.plans.trips.jobs import TripLakehouse, ingest_new_periods, init_ledger
 from strata.session import run_dir
 
 
@@ -41,4 +41,13 @@ def test_second_run_attempts_only_failed_periods(spark):
     assert sorted(map(tuple, load_requested(raw, lake, periods).collect())) == [
         (2025, 1, "SKIPPED", None, 1), (2025, 2, "FAILED", None, 2)
     ]
-    assert [tuple(r) for r in files_without_month(raw).collect()] == [("notes.parquet", 1)]
+    assert [tuple(r) for r in spark.read.parquet(lake.files_without_month).collect()] == [("notes.parquet", 1)]
+    assert ingest_new_periods(raw, lake).isEmpty()  # all jobs share one ledger
+
+
+def test_files_without_a_month_are_listed_by_every_load(spark):
+    raw = spark.createDataFrame([(1, "trips_2025-01.parquet"), (3, "notes.parquet"), (4, None)], "VendorID int, source_file string")
+    lake = TripLakehouse(run_dir(spark, "trip-lakehouse"))
+    init_ledger(spark, lake)
+    assert [tuple(r) for r in ingest_new_periods(raw, lake).collect()] == [(2025, 1, 1)]
+    assert {tuple(r) for r in spark.read.parquet(lake.files_without_month).collect()} == {("notes.parquet", 1), (None, 1)}
