@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.repeats import Scheme, equal_windows, gram_hashes, kept_mask, repeated_spans, row_key, runs_of
+from strata.llm.repeats import Scheme, beside_spans, equal_windows, gram_hashes, kept_mask, repeated_spans, runs_of
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -74,9 +74,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = docs.select(row_key().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    rows = rows.join(spans, "row", "left").select("doc_id", "text", "spans")
-    return rows.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept binary")
+    return beside_spans(docs, spans).mapInArrow(run, "doc_id long, n_words long, n_removed long, kept binary")
 
 
 def passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

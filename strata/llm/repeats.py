@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import map_groups, written
+from strata.llm.staging import map_groups, with_marks, written
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only:
 
     def fetched(chosen: DataFrame) -> DataFrame:
         wanted = F.collect_list(F.struct("anchor", "content", "doc", "times", "place.first", "place.last")).alias("wanted")
-        rows = texts.join(chosen.groupBy(F.col("place.row").alias("row")).agg(wanted), "row").select("text", "wanted")
+        needed = with_marks(texts, "row", chosen.select("place.row")).where("marked")
+        rows = needed.join(chosen.groupBy(F.col("place.row").alias("row")).agg(wanted), "row").select("text", "wanted")
         return rows.mapInArrow(fetch, "anchor long, content long, doc long, times long, codes binary")
 
     kind = scheme.codes(b"x").dtype
@@ -194,7 +195,15 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, solve: Solver, earlier_only:
     if earlier_only:
         covered = covered.where("source < doc")
     spans = F.struct((F.col("first") + F.col("from")).alias("a"), (F.col("first") + F.col("to") + scheme.window).alias("b"))
-    return covered.groupBy("row").agg(F.collect_set(spans).alias("spans"))
+    return written(covered.groupBy("row").agg(F.collect_set(spans).alias("spans")), "spans")
+
+
+def beside_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """(doc_id, text, spans) of every document; texts without spans are not shuffled, and have null."""
+    rows = docs.select(row_key().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    rows = with_marks(rows, "row", spans)
+    cut = rows.where("marked").join(spans, "row", "left").select("doc_id", "text", "spans")
+    return cut.unionByName(rows.where("not marked").select("doc_id", "text"), allowMissingColumns=True)
 
 
 def kept_mask(size: int, spans: list[dict[str, int]] | None) -> np.ndarray:

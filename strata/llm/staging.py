@@ -19,6 +19,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_marks(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 27) -> DataFrame:
+    """Add ``marked`` to ``rows``: true wherever the long ``key`` is among those of ``wanted``, and by chance elsewhere.
+
+    So only marked rows need to be shuffled to meet ``wanted``. The marks are a hash table of 2**``bits`` bits, which is
+    broadcast (16 MB for 27). The more keys there are, the more other rows are marked; no wanted one is ever missed.
+    """
+    slot = F.pmod(F.col(key), F.lit(1 << bits)) + 1
+    marks = wanted.select(F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot).alias("_at"))
+    marks = written(marks.groupBy("_bucket").agg(F.bitmap_construct_agg("_at").alias("_marks")), "marks")
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "_bucket", "left")
+    return found.select(*rows.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("marked"))
+
+
 def paired_blocks(rows: DataFrame, key: str, row_id: str, block_rows: int) -> DataFrame:
     """Deal each key's rows into blocks and send every block to meet every other, so no task holds a hot key.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.repeats import Scheme, gram_hashes, kept_mask, repeated_spans, row_key, runs_of
+from strata.llm.repeats import Scheme, beside_spans, gram_hashes, kept_mask, repeated_spans, runs_of
 
 
 def byte_codes(text: bytes) -> np.ndarray:
@@ -72,9 +72,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400, block: int = 10
             arrays = [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.select(row_key().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    rows = rows.join(spans, "row", "left").select("doc_id", "text", "spans")
-    return rows.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return beside_spans(docs, spans).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def string_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
