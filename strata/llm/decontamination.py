@@ -20,14 +20,23 @@ from pyspark.sql import functions as F
 #: Positions of a window of words that each seed looks at. Wherever a fifth of the words of a stretch of 8 to 16 is
 #: substituted, at least one seed is left whole.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7), (0, 1, 2, 3, 4))
-#: Words of the longest window; shorter items are not searched for.
+#: Words of the longest window. Shorter items have one seed, all their words, and must occur as they are.
 SPAN = 8
 _WORD = re.compile(r"\w+")
+#: Thai, Lao, Myanmar, Khmer, Japanese and Chinese letters: words are written without spaces between them.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_LETTER = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 
 def _words(text: str | None) -> list[str]:
-    """Words without case and punctuation, so that passages in decorated or upper-case text are found."""
-    return _WORD.findall((text or "").casefold())
+    """Words without case and punctuation, so that passages in decorated or upper-case text are found.
+
+    In scripts that don't separate words every letter counts as one.
+    """
+    text = (text or "").casefold()
+    spaced = text.isascii() or not _ANY_UNSPACED.search(text)
+    return (_WORD if spaced else _WORD_OR_LETTER).findall(text)
 
 
 class SeedIndex:
@@ -42,13 +51,17 @@ class SeedIndex:
         self.starts = np.cumsum([0, *map(len, codes)])
         self.codes = np.array([c for item in codes for c in item], np.int64)
         self.factors = np.random.default_rng(11).integers(1, 2**62, SPAN, np.int64) | 1
-        self.seeds = []
-        for mask in MASKS:
-            windows = [np.arange(a, b - mask[-1]) for a, b in zip(self.starts, self.starts[1:]) if b - a >= SPAN]
-            places = np.concatenate(windows) if windows else np.zeros(0, np.int64)
-            hashes = self._hash(self.codes, places, mask)
-            order = np.argsort(hashes, kind="stable")
-            self.seeds.append((hashes[order], places[order]))
+        sizes = np.diff(self.starts)
+        searched = [np.arange(a, b) for a, b in zip(self.starts, self.starts[1:]) if b - a >= SPAN]
+        self.seeds = [self._seeds(m, np.concatenate([w[: len(w) - m[-1]] for w in searched])) for m in MASKS if searched]
+        for size in np.unique(sizes[(sizes > 0) & (sizes < SPAN)]).tolist():
+            self.seeds.append(self._seeds(tuple(range(size)), self.starts[:-1][sizes == size]))
+
+    def _seeds(self, mask: tuple[int, ...], places: np.ndarray) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
+        """A mask, the hashes it gives at ``places`` in ascending order, and these places."""
+        hashes = self._hash(self.codes, places, mask)
+        order = np.argsort(hashes, kind="stable")
+        return mask, hashes[order], places[order]
 
     def _hash(self, codes: np.ndarray, places: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
         return reduce(np.add, (codes[places + k] * self.factors[k] for k in mask))
@@ -56,14 +69,14 @@ class SeedIndex:
     def overlaps(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """(item_id, first word in the text, words compared, words equal) of the best overlap with each item."""
         words = _words(text)
-        if len(words) < SPAN or not len(self.codes):
+        if not words or not len(self.codes):
             return []
         codes = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         known, hits = codes > 0, []
-        for mask, (hashes, places) in zip(MASKS, self.seeds):
-            last = len(words) - mask[-1]
+        for mask, hashes, places in self.seeds:
+            last = max(0, len(words) - mask[-1])
             at = np.flatnonzero(reduce(np.logical_and, (known[k : last + k] for k in mask)))
-            if not len(at) or not len(hashes):
+            if not len(at):
                 continue
             found = self._hash(codes, at, mask)
             low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, "right")
@@ -82,7 +95,8 @@ class SeedIndex:
             equal = np.concatenate([[0], np.cumsum(theirs[low:high] == codes[low + shift : high + shift])])
             stretches = equal[size:] - equal[:-size]
             top = int(stretches.argmax())
-            if stretches[top] >= self.agreeing * size and stretches[top] > best.get(item, (0, 0, 0))[2]:
+            needed = size if len(theirs) < SPAN else self.agreeing * size
+            if stretches[top] >= needed and stretches[top] > best.get(item, (0, 0, 0))[2]:
                 best[item] = (low + shift + top, size, int(stretches[top]))
         return [(self.item_ids[item], *found) for item, found in best.items()]
 
@@ -106,10 +120,11 @@ def benchmark_overlaps(
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Returns (doc_id, item_id,
     first_word, words, equal_words): the best stretch of each document and item that agrees in at least ``agreeing`` of
-    ``stretch`` consecutive words, or of the whole item if that is shorter. Words are runs of letters and digits, compared without case. Null
-    texts and items of fewer than eight words overlap with nothing. Every such overlap is found while ``stretch`` is 8 to 16 and
-    ``agreeing`` at least 0.8; with lower values some have no seed. Repeated documents and items give repeated rows;
-    empty tables give an empty result.
+    ``stretch`` consecutive words, or of the whole item if that is shorter. Items of fewer than eight words must agree in all of
+    them, so an item of one or two common words overlaps with many documents. Words are runs of letters and digits, compared
+    without case; in scripts without spaces each letter is one. Null texts and items without words overlap with nothing. Every
+    such overlap is found while ``stretch`` is 8 to 16 and ``agreeing`` at least 0.8; with lower values some have no seed.
+    Repeated documents and items give repeated rows; empty tables give an empty result.
 
     The benchmark is the query set: it is sent to the tasks in blocks of bounded size, each of which meets all documents.
     """

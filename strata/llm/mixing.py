@@ -130,11 +130,13 @@ def label_quality(labels: DataFrame, good: float = 4.0, bad: float = 1.0) -> Dat
 
 
 def mixed_corpus(docs: DataFrame, quality: DataFrame) -> DataFrame:
-    """The documents of the mix with all columns of ``docs`` and ``epochs``, how often each one is to be read.
+    """The documents of the mix with all columns of ``docs`` and ``epochs``, how often each one is to be read. It replaces a
+    column of that name.
 
     Rows that repeat a doc_id count as one document in the result's epochs: the largest number holds for all.
     """
     plan = mix_sources(docs, quality).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("epochs").alias("epochs"))
+    docs = docs.drop("epochs")
     return docs.join(plan.where("epochs > 0"), docs["doc_id"].eqNullSafe(F.col("mixed_id"))).drop("mixed_id")
 
 

@@ -139,12 +139,12 @@ def redact_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str
     Rows that repeat a doc_id share their secrets.
     """
     found = find_secrets(docs, findings, path).groupBy(F.col("doc_id").alias("leaking_id"))
-    found = written(found.agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), False).alias("leaked")), "secrets")
-    text = F.aggregate("leaked", F.col("text"), lambda t, s: _without(t, s["secret"], sign))
+    found = written(found.agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), False).alias("_leaked")), "secrets")
+    text = F.aggregate("_leaked", F.col("text"), lambda t, s: _without(t, s["secret"], sign))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["leaking_id"]), "left")
-    changed = {"text": F.when(F.col("leaked").isNull(), F.col("text")).otherwise(text)}
+    changed = {"text": F.when(F.col("_leaked").isNull(), F.col("text")).otherwise(text)}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("leaked").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))
+        changed["n_chars"] = F.when(F.col("_leaked").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))
     return joined.select([changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
 
 

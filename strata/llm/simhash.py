@@ -111,14 +111,18 @@ def near_duplicates(
 
 
 def keep_representatives(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents whose doc_id is the smallest of their group, with all columns of ``docs``.
+    """One row of every group of near copies, with all columns of ``docs``: the one with the smallest doc_id.
 
-    A row without doc_id stays only when no document with an id is near it.
+    Rows are told apart even if their ids are missing or repeated: a row without doc_id stays if nothing is near it, or if
+    no row near it has an id, and of repeated rows one stays. An empty table gives an empty one.
     """
-    grouped = near_duplicates(docs, shingle_words, max_bits)
-    gone = grouped.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("gone_id")).distinct()
-    gone = written(gone, "copies")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    grouped = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    ids = numbered.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    members = written(grouped.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "_row")).alias("first"))
+    gone = written(members.join(first.select(F.col("first._row")), "_row", "left_anti").select("_row"), "copies")
+    return numbered.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

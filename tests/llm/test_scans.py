@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -12,12 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from strata.llm import licences
 from strata.llm.class_model import class_scores
 from strata.llm.decontamination import SeedIndex, benchmark_overlaps, without_benchmark
 from strata.llm.licences import file_licences
 from strata.llm.mixing import mix_sources, mixed_corpus
 from strata.llm.quality import FEATURES, PASSAGE_BYTES, AttentionModel, held_out, keep_good, passages, score_quality, train_quality
 from strata.llm.secrets import find_secrets, redact_secrets
+from strata.llm.simhash import keep_representatives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -88,6 +91,31 @@ def test_every_accepted_substitution_is_found(size):
         assert index.overlaps(text) == [(1, 0, size, size - changes)], places
 
 
+def test_short_items_and_text_without_spaces_are_found(spark):
+    chinese = "今天我们讨论一个关于数据清洗的问题答案是四十二"  # made up for the test
+    items = [(1, "who wrote this play"), (2, chinese), (3, "?!"), (4, "zebra"), (5, "one two three four five")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [
+        (1, "Q: Who wrote THIS play? A: nobody"), (2, "who wrote that play"), (3, f"前面的话{chinese}后面的话"),
+        (4, f"前面{chinese[:12]}猫{chinese[13:]}后面"), (5, chinese[:9]), (6, "a zebra"), (7, "two three four five six"), (8, "play"),
+    ]
+    found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (4, 2), (6, 4)]
+
+
+def test_near_copies_are_removed_row_by_row(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, 80)) for _ in range(6)]
+    rows = [
+        (5, texts[0]), (3, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]),
+        (7, texts[3]), (7, texts[3]), (7, texts[4]), (8, None), (9, ""),
+    ]
+    kept = keep_representatives(spark.createDataFrame(rows, "doc_id long, text string").withColumn("fp", F.lit("extra")))
+    assert kept.columns == ["doc_id", "text", "fp"]
+    want = [(3, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, None)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_secrets_are_found_and_redacted(spark):
     rng = random.Random(5)
     token = lambda: "".join(rng.choices("0123456789abcdef", k=40))
@@ -97,7 +125,7 @@ def test_secrets_are_found_and_redacted(spark):
     docs = spark.createDataFrame(rows, DOCS)
     found = find_secrets(docs).collect()
     assert sorted((r.doc_id, r.secret) for r in found) == list(enumerate(tokens))
-    clean = {r.doc_id: r for r in redact_secrets(docs).collect()}
+    clean = {r.doc_id: r for r in redact_secrets(docs.withColumn("leaked", F.lit("extra"))).collect()}
     assert len(clean) == len(rows) and not any(t in clean[i].text for i, t in enumerate(tokens))
     assert clean[0].n_chars == len(clean[0].text) and clean[100].text == rows[30][1] and clean[101].text is None
     assert find_secrets(docs.limit(0)).count() == 0
@@ -131,6 +159,37 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     }
 
 
+GNU_HEADER = """/*
+ * tool.c - a made-up program
+ *
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {name}
+ * as published by the Free Software Foundation; either version {version}
+ * of the License, or (at your option) any later version.
+ */
+int main() {{ return 0; }}
+"""
+
+
+def test_whole_headers_and_licence_files_are_compared(spark):
+    texts = dict(licences.TEMPLATES)  # the last template of each licence
+    wrapped = lambda text: "Copyright (c) 2020, Someone\n\n" + textwrap.fill(text, 60)
+    gnu = {key: GNU_HEADER.format(name=name, version=version) for key, name, version, _ in licences._GNU}
+    apache = "# Copyright 2020 Someone\n#\n# Licensed under the Apache\n# License, Version 2.0 (the \"License\");\n# you may not use this file\n\nx = 1\n"
+    rules = "\n\nThe licenses for most software are designed to take away your freedom to share and change it.\n" * 30
+    rows = [(f"src/{key}.c", text, key) for key, text in gnu.items()] + [
+        ("src/a.py", apache, "Apache-2.0"),
+        ("one/LICENSE", wrapped(licences.TEMPLATES[2][1]), "BSD-2-Clause"),
+        ("two/LICENSE", wrapped(texts["BSD-3-Clause"]), "BSD-3-Clause"),
+        ("three/LICENSE", wrapped(texts["ISC"]), "ISC"),
+        ("four/COPYING", "          GNU GENERAL PUBLIC LICENSE\n             Version 2, June 1991" + rules, "GPL-2.0"),
+        ("five/COPYING", "          GNU GENERAL PUBLIC LICENSE\n            Version 3, 29 June 2007" + rules, "GPL-3.0"),
+        ("src/b.py", "# counts things\nx = 1", None),
+    ]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(rows, "path string, text string, licence string")).collect()}
+    assert found == {path: licence for path, _, licence in rows}
+
+
 def test_class_model_scores_count_all_training_words(spark):
     rng = random.Random(8)
     kinds = [words(rng, 40), words(rng, 40)]
@@ -175,6 +234,7 @@ def test_mix_meets_the_targets(docs, labels):
     assert math.isclose(targets["s1"], 2 * targets["s0"]) and math.isclose(targets["s2"], 3 * targets["s0"]) and targets[None] == 0
     assert all(abs(taken[s] - targets[s]) <= 150 for s in sizes)
     assert mixed_corpus(docs, quality).columns == [*docs.columns, "epochs"]
+    assert mixed_corpus(docs.withColumn("epochs", F.lit(0)), quality).where("epochs > 0").columns == [*docs.columns, "epochs"]
     assert mix_sources(docs.limit(0), quality).count() == 0
 
 
