@@ -6,6 +6,8 @@ file without a notice of its own takes the licence of the nearest directory abov
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,16 @@ _MARKER = r"[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--)"
 HEADER = rf"^(?:{_MARKER}[^\n]*(?:\n|$))+"
 
 
+WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
 def _terms(text: Column) -> Column:
     """Lower-case terms and adjacent pairs of them, which tell apart notices that share most words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+    words = _words(text)
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(words, pairs)
 
@@ -104,18 +113,25 @@ def matched_notices(notices: DataFrame, templates: tuple[tuple[str, str], ...],
     return best.where(F.col("best.cosine") >= least).select("notice", "best.licence", "best.cosine")
 
 
-def _notices(path: Column, text: Column) -> Column:
+def _notices(path: Column, text: Column, templates: tuple[tuple[str, str], ...]) -> Column:
     """What a file says about its licence, as structs of whole and notice.
 
-    Single lines of any text; of file headers and licence files also the paragraphs, with their lines joined, and the whole.
+    Single lines of any text; of file headers and licence files also the paragraphs, with their lines joined, and the whole,
+    if at least half of their different words are words of templates. Other texts are no licence as a whole.
     """
+    vocabulary = F.array(*map(F.lit, sorted({w for _, t in templates for w in re.findall(WORD, t.lower())})))
+
+    def legal(part: Column) -> Column:
+        words = F.array_distinct(_words(part))
+        return part.rlike(NOTICE) & (2 * F.size(F.array_intersect(words, vocabulary)) >= F.size(words))
+
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
     body = F.when(path.rlike(LICENCE_FILE), text).otherwise(F.regexp_extract(text, HEADER, 0))
     body = F.regexp_replace(body, f"(?m)^{_MARKER}", "")
     joined = lambda part: F.trim(F.regexp_replace(part, r"\s+", " "))
-    paragraphs = F.filter(F.split(body, r"\n\s*\n"), lambda part: part.rlike(NOTICE))
+    paragraphs = F.filter(F.split(body, r"\n\s*\n"), legal)
     parts = F.array_distinct(F.concat(F.transform(lines, F.trim), F.transform(paragraphs, joined)))
-    entire = F.when(body.rlike(NOTICE), F.array(joined(body))).otherwise(F.array())
+    entire = F.when(legal(body), F.array(joined(body))).otherwise(F.array())
     told = lambda notices, whole: F.transform(notices, lambda n: F.struct(F.lit(whole).alias("whole"), n.alias("notice")))
     return F.concat(told(parts, False), told(entire, True))
 
@@ -134,7 +150,7 @@ def file_licences(
     directory makes no large group.
     """
     path = F.coalesce("path", F.lit(""))
-    rows = files.select("path", _notices(path, F.col("text")).alias("notices"))
+    rows = files.select("path", _notices(path, F.col("text"), templates).alias("notices"))
     rows = written(rows.withColumn("file", F.monotonically_increasing_id()), "notices")
     each = rows.select("file", F.inline("notices"))
     distinct = written(each.groupBy("notice").agg(F.count("*").alias("files")), "distinct")
