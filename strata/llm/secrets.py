@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.staging import written
+from strata.session import run_dir
 
 #: Tokens of at least 16 characters that keys, hashes and encoded bytes are written with.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
@@ -110,7 +111,11 @@ def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> Pipeli
     rows = findings.where("label is not null and secret is not null").select(names).union(made_up)
     rows = rows.withColumns(columns).select("label", *columns)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=3, labelCol="label", featuresCol="features")
-    return Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features"), forest]).fit(rows)
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features"), forest]).fit(rows)
+    # a fitted model holds on to its training table, which can't always be sent to tasks; a stored one doesn't
+    path = run_dir(findings.sparkSession, "forest")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source", least: float = 0.5) -> DataFrame:
