@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from strata.llm.staging import written
 
 END = b""  # follows the last word of every text; no word is empty
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
+_BLOCK = pa.schema(
+    [("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("numbers", pa.binary())]
+)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -74,43 +78,82 @@ def _word_counts(docs: DataFrame, flush: int = 300_000) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _encoded(docs: DataFrame, head: dict[bytes, int], rare: int) -> DataFrame:
-    """Texts as 16-bit word numbers. Rare words have the number ``rare``; ``which`` tells their places in the list of hashes."""
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up, after those given."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
+    """Rows whose last column, the text, holds up to ``size`` bytes together; a longer text is a block of its own."""
+    block, held = [], 0
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            length = len(row[-1] or b"")
+            if block and held + length > size:
+                yield block
+                block, held = [], 0
+            block.append(row)
+            held += length
+    if block:
+        yield block
+
+
+def _encoded(docs: DataFrame, head: dict[bytes, int], block_bytes: int) -> DataFrame:
+    """Texts in blocks, one row each, with their words as 16-bit numbers one text after the other.
+
+    All words outside ``head`` have the number after its last. ``rare`` lists the hashes of these words, each once in a
+    block, and ``which`` holds their places in that list in the order of the text. So a word meets its class once for a block.
+    """
+    rare = len(head)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, hashes, which = [], [], []
-            for text in batch.column("text"):
-                words = [*(text.as_py() or b"").lower().split(), END]
-                numbers.append(np.fromiter((head.get(w, rare) for w in words), np.uint16, len(words)).tobytes())
-                others: dict[bytes, int] = {}
-                which.append(np.array([others.setdefault(w, len(others)) for w in words if w not in head], np.int32).tobytes())
-                hashes.append(np.fromiter(map(_hash, others), np.uint64, len(others)).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(numbers, pa.binary()), pa.array(hashes, pa.list_(pa.int64())), pa.array(which, pa.binary())],
-                ["doc_id", "held_out", "numbers", "rare", "which"],
+        for block in _blocks(batches, block_bytes):
+            ids = _Numbers(head)
+            texts = [np.fromiter(map(ids.__getitem__, [*(text or b"").lower().split(), END]), np.int32) for _, _, text in block]
+            numbers = np.concatenate(texts)
+            hashes = np.fromiter(map(_hash, islice(ids, rare, None)), np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {
+                        "doc_ids": [doc_id for doc_id, _, _ in block],
+                        "held_out": [held_out for _, held_out, _ in block],
+                        "sizes": [len(text) for text in texts],
+                        "numbers": np.minimum(numbers, rare).astype(np.uint16).tobytes(),
+                        "which": (numbers[numbers >= rare] - rare).tobytes(),
+                        "rare": hashes,
+                    }
+                ],
+                _BLOCK.append(pa.field("which", pa.binary())).append(pa.field("rare", pa.list_(pa.int64()))),
             )
 
-    schema = "doc_id long, held_out boolean, numbers binary, rare array<long>, which binary"
-    return docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
+    schema = "doc_ids array<long>, held_out array<boolean>, sizes array<long>, numbers binary, which binary, rare array<long>"
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+
 
+def _training(held_out: pa.ListScalar, sizes: pa.ListScalar) -> np.ndarray:
+    """For each word of a block, whether its text is a training text."""
+    return np.repeat(~held_out.values.to_numpy(zero_copy_only=False), sizes.values.to_numpy())
 
-def _followers(encoded: DataFrame, classes: np.ndarray, size: int, kind: type | np.dtype = np.uint16) -> np.ndarray:
+
+def _followers(blocks: DataFrame, classes: np.ndarray, size: int, kind: type | np.dtype = np.uint16) -> np.ndarray:
     """How often each word follows a word of each class in the training texts; the table's size is fixed."""
     width = len(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(size * width, np.int64)
         for batch in batches:
-            for text in batch.column(0):
+            for text, held_out, sizes in zip(*batch.columns):
                 numbers = np.frombuffer(text.as_py(), kind).astype(np.int64)
-                # the class of the text end stands before the first word
-                before = classes[np.roll(numbers, 1)]
-                np.add.at(cells, before * width + numbers, 1)
+                # every text ends with the end token, so that one stands before each first word
+                found = classes[np.roll(numbers, 1)] * width + numbers
+                cells += np.bincount(found[_training(held_out, sizes)], minlength=len(cells))
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
 
-    counted = encoded.where("not held_out").select("numbers").mapInArrow(run, "cell long, n long")
+    counted = blocks.select("numbers", "held_out", "sizes").mapInArrow(run, "cell long, n long")
     found = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * width)
     table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
@@ -122,23 +165,24 @@ def _rare_classes(encoded: DataFrame, classes: np.ndarray, follows: np.ndarray)
 
     ``follows`` counts the transitions between classes while all rare words are in the last one.
     """
-    rare, totals = len(classes) - 1, follows.sum(0)
+    rare, size, totals = len(classes) - 1, len(follows), follows.sum(0)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, before = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for text, words, which in zip(*batch.columns):
+            for text, held_out, sizes, which, words in zip(*batch.columns):
                 numbers = np.frombuffer(text.as_py(), np.uint16)
-                before.append(classes[np.roll(numbers, 1)[numbers == rare]])
-                hashes.append(words.values.to_numpy()[np.frombuffer(which.as_py(), np.int32)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.concatenate(before))], ["hash", "before"])
+                at = numbers == rare
+                seen = np.frombuffer(which.as_py(), np.int32).astype(np.int64) * size + classes[np.roll(numbers, 1)[at]]
+                seen, n = np.unique(seen[_training(held_out, sizes)[at]], return_counts=True)
+                hashes = words.values.to_numpy()[seen // size]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(seen % size), pa.array(n)], ["hash", "before", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes, seen = batch.column("seen").value_lengths().to_numpy(), batch.column("seen").flatten()
-            starts = np.cumsum(sizes) - sizes
+            lengths, seen = batch.column("seen").value_lengths().to_numpy(), batch.column("seen").flatten()
+            starts = np.cumsum(lengths) - lengths
             n = seen.field("n").to_numpy()
             words = np.add.reduceat(n, starts)
             table, others = follows[seen.field("before").to_numpy()], np.tile(totals, (len(words), 1))
@@ -149,14 +193,20 @@ def _rare_classes(encoded: DataFrame, classes: np.ndarray, follows: np.ndarray)
             gain[:, [0, -1]] = -np.inf  # the text end has its class to itself, and the last class is emptied
             yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(gain.argmax(1)), pa.array(words)], ["hash", "kind", "n"])
 
-    found = encoded.where("not held_out").select("numbers", "rare", "which").mapInArrow(pairs, "hash long, before long")
-    found = found.groupBy("hash", "before").agg(F.count("*").alias("n"))
+    found = encoded.select("numbers", "held_out", "sizes", "which", "rare").mapInArrow(pairs, "hash long, before long, n long")
+    # Blocks have added up their words, and no rare word is frequent, so one shuffle by word serves both steps.
+    found = found.repartition("hash").groupBy("hash", "before").agg(F.sum("n").alias("n"))
     found = found.groupBy("hash").agg(F.collect_list(F.struct("before", "n")).alias("seen"))
     return found.mapInArrow(choose, "hash long, kind long, n long")
 
 
 def class_scores(
-    docs: DataFrame, class_count: int = 48, head_words: int = 32_000, rounds: int = 2, class_share: float = 0.95
+    docs: DataFrame,
+    class_count: int = 48,
+    head_words: int = 32_000,
+    rounds: int = 2,
+    class_share: float = 0.95,
+    block_bytes: int = 1 << 24,
 ) -> DataFrame:
     """Score whole texts with a class bigram model learned from the rows that are not held out.
 
@@ -169,7 +219,7 @@ def class_scores(
 
     All training words are counted and have a class. The ``head_words`` most frequent ones are clustered in ``rounds``;
     every other word then takes the class that suits the words before it best. Words without training count as one word
-    in the class that holds most words seen once.
+    in the class that holds most words seen once. Texts are worked on in blocks of up to ``block_bytes``, or one longer text.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text")
@@ -180,7 +230,7 @@ def class_scores(
     ends = sum(r.n for r in vocabulary.where(F.length("word") == 0).collect())
     head = {END: 0} | {bytes(r.word): i for i, r in enumerate(top, 1)}
     rare = len(head)
-    encoded = written(_encoded(rows, head, rare), "encoded")
+    encoded = written(_encoded(rows, head, block_bytes), "encoded")
 
     # class 0 holds the text end and the last class, at first, all rare words
     classes = np.concatenate([[0], 1 + np.arange(len(top)) % (class_count - 2), [class_count - 1]]).astype(np.int64)
@@ -203,30 +253,28 @@ def class_scores(
     known = np.append(counts > 0, False)
     kind = np.min_scalar_type(class_count - 1)
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text, which, words in zip(*(batch.column(c) for c in ("numbers", "which", "words"))):
-                numbers, places = np.frombuffer(text.as_py(), np.uint16), np.frombuffer(which.as_py(), np.int32)
-                kinds, size = classes[numbers], places.max(initial=-1) + 1
-                rare_kinds, times = np.full(size, unseen), np.zeros(size, np.int64)
-                if words.is_valid:
-                    at = words.values.field("at").to_numpy()
-                    rare_kinds[at], times[at] = words.values.field("kind").to_numpy(), words.values.field("n").to_numpy()
-                kinds[numbers == rare] = rare_kinds[places]
-                seen = known[numbers].sum() + (times > 0)[places].sum()
-                found.append((kinds.astype(kind).tobytes(), len(numbers), int(seen), own[numbers].sum() + np.log10(times + 0.5)[places].sum()))
-            columns = list(zip(*found)) or [[]] * 4
-            types = [pa.binary(), pa.int64(), pa.int64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "held_out", "numbers", "n_tokens", "n_known", "own"],
-            )
-
-    words = encoded.select("row", F.posexplode("rare").alias("at", "hash")).join(placed, "hash")
-    words = words.groupBy("row").agg(F.collect_list(F.struct("at", "kind", "n")).alias("words"))
-    classed = encoded.drop("rare").join(words, "row", "left").select("doc_id", "held_out", "numbers", "which", "words")
-    classed = written(classed.mapInArrow(classify, "doc_id long, held_out boolean, numbers binary, n_tokens long, n_known long, own double"), "classed")
+    def classify(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        block = {name: blocks.column(name)[0] for name in blocks.column_names}
+        numbers, which = np.frombuffer(block["numbers"].as_py(), np.uint16), np.frombuffer(block["which"].as_py(), np.int32)
+        rare_kinds, times = np.full(len(block["rare"]), unseen), np.zeros(len(block["rare"]), np.int64)
+        at = words.column("at").to_numpy()
+        rare_kinds[at], times[at] = words.column("kind").to_numpy(), words.column("n").to_numpy()
+        kinds, seen, logs, others = classes[numbers], known[numbers], own[numbers], numbers == rare
+        kinds[others], seen[others], logs[others] = rare_kinds[which], (times > 0)[which], np.log10(times + 0.5)[which]
+        sizes = block["sizes"].values.to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        row = {name: block[name].as_py() for name in ("doc_ids", "held_out", "sizes")} | {
+            "numbers": kinds.astype(kind).tobytes(),
+            "known": np.add.reduceat(seen, starts, dtype=np.int64),
+            "own": np.add.reduceat(logs, starts),
+        }
+        return pa.Table.from_pylist([row], _BLOCK.append(pa.field("known", pa.list_(pa.int64()))).append(pa.field("own", pa.list_(pa.float64()))))
+
+    words = encoded.select(F.col("block").alias("home"), F.posexplode("rare").alias("at", "hash")).join(placed, "hash").drop("hash")
+    classed = encoded.groupBy("block").cogroup(words.groupBy("home")).applyInArrow(
+        classify, "doc_ids array<long>, held_out array<boolean>, sizes array<long>, numbers binary, known array<long>, own array<double>"
+    )
+    classed = written(classed, "classed")
 
     follows = _followers(classed, np.arange(class_count), class_count, kind) + 0.5
     after = follows / follows.sum(1, keepdims=True)
@@ -234,11 +282,12 @@ def class_scores(
     factor = np.log10(class_share * after / np.maximum(mass, 0.5) + (1 - class_share) / everything)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "own", "factors"]
         for batch in batches:
-            texts = (np.frombuffer(text.as_py(), kind) for text in batch.column("numbers"))
-            factors = [factor[np.roll(kinds, 1), kinds].sum() for kinds in texts]
-            names = ["doc_id", "held_out", "n_tokens", "n_known", "own"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(factors, pa.float64())], [*names, "factors"])
+            for text, *columns in zip(*(batch.column(c) for c in ("numbers", "doc_ids", "held_out", "sizes", "known", "own"))):
+                kinds, sizes = np.frombuffer(text.as_py(), kind), columns[2].values.to_numpy()
+                factors = np.add.reduceat(factor[np.roll(kinds, 1), kinds], np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays([*(c.values for c in columns), pa.array(factors)], names)
 
     scored = classed.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, own double, factors double")
     return scored.select(
