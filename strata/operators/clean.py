@@ -19,6 +19,10 @@ def new_batch_id(batch_id: str | None = None) -> str:
     return batch_id if batch_id else str(uuid.uuid4())
 
 
+#: What ``with_lineage`` adds.
+LINEAGE_COLUMNS = ("ingestion_timestamp", "source_file", "batch_id")
+
+
 def with_lineage(df: DataFrame, batch_id: str, source_file: Column | None = None) -> DataFrame:
     """Add ``ingestion_timestamp``, ``source_file`` (the file each row was read from) and ``batch_id``."""
     src = source_file if source_file is not None else F.col("_metadata.file_path")

@@ -60,6 +60,15 @@ def content_difference(built: DataFrame, served: DataFrame, by: Sequence[str]) -
     )
 
 
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row of two states of a table with its numbers of occurrences, ``rows_before`` and ``rows_after``. NULLs
+    are equal."""
+    marked = [df.select(*before.columns, F.lit(i).alias("_after")) for i, df in enumerate((before, after))]
+    return marked[0].unionByName(marked[1]).groupBy(*before.columns).agg(
+        F.sum(1 - F.col("_after")).alias("rows_before"), F.sum("_after").alias("rows_after")
+    )
+
+
 def value_sketch(column: Column | str) -> Column:
     """Aggregates the distribution of a double column into a sketch of bounded size. NULLs are left out."""
     return F.kll_sketch_agg_double(column, F.lit(SKETCH_SIZE))

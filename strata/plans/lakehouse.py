@@ -251,15 +251,19 @@ class Lakehouse:
             schema=spec.source_schema,
         )
 
-    def ingest_entity(self, entity: str, batch_id: str | None = None) -> int:
+    def ingest_entity(self, entity: str, batch_id: str | None = None, files: Sequence[str] | None = None) -> int:
         """Land a source unchanged plus lineage into its bronze table by overwrite or append; returns the rows
-        this batch added (counted while writing) and logs the step."""
+        this batch added (counted while writing) and logs the step. With ``files``, paths as in the file metadata of a
+        scan, no other file of the source is read."""
         batch_id = new_batch_id(batch_id)
 
         def step() -> int:
             spec = self.entity(entity)
             obs = Observation()
-            landed = with_lineage(self.land(spec), batch_id).observe(obs, F.count(F.lit(1)).alias("n"))
+            source = self.land(spec)
+            if files is not None:
+                source = source.where(F.col("_metadata.file_path").isin(list(files)))
+            landed = with_lineage(source, batch_id).observe(obs, F.count(F.lit(1)).alias("n"))
             mode = spec.write_mode.strip().lower()
             if mode == "overwrite":
                 replace_table(landed, spec.bronze_table, self.root)

@@ -7,12 +7,15 @@ lazy plan straight from the landing folder, with nothing written, for reports an
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.clean import with_lineage
 from strata.operators.specs import ColumnSpec, conform_frame, null_key_rows
 from strata.plans.lakehouse import EntitySpec, Lakehouse, render_model
 from strata.plans.racing import config
+from strata.plans.refresh import IncrementalLakehouse
 from strata.sources.files import scan_source
 
 
@@ -27,6 +30,18 @@ def open_racing_lakehouse(
     return lake
 
 
+def open_incremental_racing_lakehouse(
+    spark: SparkSession, root: str, entities: list[EntitySpec], regions: DataFrame
+) -> IncrementalLakehouse:
+    """A lakehouse whose refreshes add new files of results and sprints, and read the other sources again when they change."""
+    lake = IncrementalLakehouse(spark, root, event_col="landed_at")
+    growing = {"load_type": "incremental", "write_mode": "append"}
+    entities = [replace(e, **growing) if e.entity in ("results", "sprints") else e for e in entities]
+    lake.save_config(entities, config.column_specs(), config.MODELS)
+    lake.save_table(regions.select("nationality", "region"), config.REGIONS_TABLE)
+    return lake
+
+
 class RacingFrames:
     """Bronze, silver and gold racing tables as lazy DataFrames read straight from the configured sources
     (landing files, or landed Parquet tables)."""
