@@ -132,7 +132,7 @@ class Lakehouse:
             ensure_schema(spark, layer, root)
         self.run_log = RunLog(spark, os.path.join(root, "meta", "run_log"))
 
-    # ------------------------------------------------------------------ config (M7)
+    # ------------------------------------------------------------------ config
 
     def save_config(
         self,
@@ -236,7 +236,7 @@ class Lakehouse:
         self.run_log.append(LogEntry(batch_id, entity, layer, "SUCCESS", rows, start, utc_now()))
         return rows
 
-    # ------------------------------------------------------------------ bronze (M1)
+    # ------------------------------------------------------------------ bronze
 
     def land(self, spec: EntitySpec) -> DataFrame:
         """The entity's source as Spark reads it by its configured format and options."""
@@ -275,7 +275,7 @@ class Lakehouse:
 
         return self._logged(batch_id, entity, "bronze", step)
 
-    # ------------------------------------------------------------------ silver (M2, M3, M4)
+    # ------------------------------------------------------------------ silver
 
     def contract_violations(self, entity: str, columns: Sequence[str] | None = None) -> list[tuple[str, str]]:
         """Drift of the bronze table (or of ``columns``) against the entity's silver spec and key."""
@@ -327,7 +327,7 @@ class Lakehouse:
     def silver_frame(self, entity: str) -> DataFrame:
         return self.spark.table(quote(self.entity(entity).silver_table))
 
-    # ------------------------------------------------------------------ gold (M5)
+    # ------------------------------------------------------------------ gold
 
     def build_models(self, batch_id: str | None = None, model: str | None = None) -> list[tuple[str, str, str, int | None]]:
         """Materialise the active models in ordinal order (or only ``model``), continuing past failures; each is
@@ -360,7 +360,7 @@ class Lakehouse:
             raise StepFailed("gold models", failed)
         return results
 
-    # ------------------------------------------------------------------ refresh (M8)
+    # ------------------------------------------------------------------ refresh
 
     def load_entity(self, entity: str, batch_id: str) -> ConformCounts:
         """Bronze landing, then silver conform, of one entity."""
