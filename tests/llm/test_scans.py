@@ -249,3 +249,16 @@ def test_pipeline_stages_keep_the_columns(spark, docs, labels, tmp_path):
     assert corpus.columns == [*docs.columns, "epochs"] and corpus.count() > 50
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), str(tmp_path)).columns == docs.columns, name
+
+
+def test_class_model_scores_do_not_depend_on_blocks(spark):
+    words = "a b c d e f g h i j".split()
+    texts = [None, "", *(" ".join(words[(i * k) % 10] + str(k % i) for k in range(3 * i)) for i in range(1, 20))]
+    docs = spark.createDataFrame([(i, t, i % 4 == 1) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    one, many = (
+        {r.doc_id: r for r in class_scores(docs.coalesce(1), class_count=6, head_words=5, block_bytes=size).collect()} for size in (1 << 20, 50)
+    )
+    assert one.keys() == many.keys() == set(range(len(texts)))
+    for i, row in one.items():
+        assert tuple(row)[:5] == tuple(many[i])[:5]
+        assert abs(row.score - many[i].score) < 1e-9 and abs(row.base_score - many[i].base_score) < 1e-9
