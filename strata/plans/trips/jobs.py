@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from strata.sinks.files import publish_dataset, write_parquet, write_partitioned, write_period, write_periods
+from strata.sinks.files import publish_dataset, write_grouped, write_parquet, write_period, write_periods
 from strata.operators.profile import reconcile_counts, table_counts
 from strata.sources.catalog import register_views
 from strata.sources.files import query_files
@@ -84,11 +84,12 @@ def silver_from_published(published: DataFrame) -> DataFrame:
 def build_silver(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> None:
     """Clean raw trips once; write the published copy by source period, then silver by pickup year and month.
 
-    The second write reads the first back instead of cleaning again, so raw rows are deduplicated only once.
+    The second write reads the first back instead of cleaning again, so raw rows are deduplicated only once. Cleaned trips
+    come grouped by source file, and most trips start in their file's month, so neither write shuffles.
     """
-    write_partitioned(clean_trips(raw, zones).select(*PUBLISHED_COLUMNS), lake.published, ["year", "month"])
+    write_grouped(clean_trips(raw, zones).select(*PUBLISHED_COLUMNS), lake.published, ["year", "month"])
     published = raw.sparkSession.read.parquet(lake.published)
-    write_partitioned(silver_from_published(published), lake.silver, ["pickup_year", "pickup_month"])
+    write_grouped(silver_from_published(published), lake.silver, ["pickup_year", "pickup_month"])
 
 
 def read_silver(spark: SparkSession, lake: TripLakehouse) -> DataFrame:
@@ -109,7 +110,7 @@ def build_gold(spark: SparkSession, zones: DataFrame, lake: TripLakehouse, perio
     tables = gold_tables(published, zones)
     fact = tables.pop("fact_taxi_trips")
     if periods is None:
-        write_partitioned(fact, lake.gold("fact_taxi_trips"), ["year", "month"])
+        write_grouped(fact, lake.gold("fact_taxi_trips"), ["year", "month"])
     else:
         for year, month in periods:
             period_rows = fact.where((F.col("year") == year) & (F.col("month") == month))
@@ -215,8 +216,10 @@ def restore_done_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse)
     done = done_periods(read_ledger(raw.sparkSession, lake))
     rows = with_source_period(raw).join(F.broadcast(done), ["year", "month"], "left_semi")
     write_periods(rows, lake.bronze)
-    write_periods(clean_trips(rows.drop("year", "month"), zones).select(*PUBLISHED_COLUMNS), lake.published)
-    write_periods(fact_taxi_trips(read_published(raw.sparkSession, lake)), lake.gold("fact_taxi_trips"))
+    cleaned = clean_trips(rows.drop("year", "month"), zones).select(*PUBLISHED_COLUMNS)
+    write_grouped(cleaned, lake.published, ["year", "month"], replace_all=False)
+    fact = fact_taxi_trips(read_published(raw.sparkSession, lake))
+    write_grouped(fact, lake.gold("fact_taxi_trips"), ["year", "month"], replace_all=False)
 
 
 def backfill_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from strata.functions import (
     period_of_file,
     sum_or_zero,
 )
-from strata.operators.clean import dedupe_rows, filter_ranges, first_by
+from strata.operators.clean import dedupe_in_ranges, filter_ranges, first_by
 from strata.operators.star import join_roles
 
 AMOUNTS = [
@@ -28,6 +28,9 @@ AMOUNTS = [
 FEES = ["congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
 TRIP_KEY = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
 
+# Rows are compared, and written, in ranges of these columns.
+TRIP_ORDER = ["source_file", *TRIP_KEY]
+
 # Inclusive validity bounds of the silver filter; a NULL in any bounded column drops the row.
 VALIDITY_BOUNDS = {
     "trip_distance": (0.0, None),
@@ -99,10 +102,11 @@ def with_source_period(df: DataFrame, file_col: str = "source_file") -> DataFram
 def clean_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Silver trips with their source period: every silver column plus ``source_file``, ``year`` and ``month``.
 
-    Plan: one aggregate to remove exact repeats (partial aggregation map-side, one shuffle), a filter, then two
-    broadcast lookups of the (size-checked) zone table, so the skewed pickup zones never shuffle.
+    Plan: one shuffle by ranges of source file and trip key, in which exact repeats are removed, a filter, then two
+    broadcast lookups of the (size-checked) zone table, so the skewed pickup zones never shuffle. The rows of a source
+    period come out in few tasks, ready to be written by period.
     """
-    deduped = with_duration(dedupe_rows(raw))
+    deduped = with_duration(dedupe_in_ranges(raw, TRIP_ORDER))
     valid = filter_ranges(deduped, VALIDITY_BOUNDS)
     pickup = F.col("tpep_pickup_datetime")
     dated = valid.withColumns(
@@ -144,7 +148,7 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
     Reasons, in order: null_value (distance, total or duration NULL), negative_distance, negative_total,
     duration_out_of_range (below 0 or above 1440 minutes).
     """
-    d = with_duration(dedupe_rows(raw))
+    d = with_duration(dedupe_in_ranges(raw, TRIP_ORDER))
     dist, total, dur = F.col("trip_distance"), F.col("total_amount"), F.col("trip_duration_minutes")
     reason = (
         F.when(dist.isNull() | total.isNull() | dur.isNull(), F.lit("null_value"))

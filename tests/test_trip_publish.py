@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from table_checks import data_dir, duckdb_rows
 from strata.plans.trips import queries
 from strata.plans.trips.jobs import TripLakehouse, build_gold, build_silver, publish_and_reconcile
 from strata.plans.trips.reference_sql import REFERENCE_SQL
+from strata.plans.trips.silver import rejected_trips
 from strata.session import run_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -70,3 +72,23 @@ def _data_files(root: str) -> set[str]:
         for f in names
         if f.endswith(".parquet")
     }
+
+
+def test_tasks_that_read_trips_do_not_gather_them(spark, small_dir, capsys):
+    rejected_trips(spark.read.parquet(os.path.join(small_dir, "cab_trips.parquet"))).explain()
+    _, below = capsys.readouterr().out.split("Exchange", 1)
+    assert "Aggregate" not in below
+
+
+def test_gold_and_serving_keep_the_files_of_silver(spark, small_dir):
+    """Rows that lie in their period's folder already are not dealt out again."""
+    lake = TripLakehouse(run_dir(spark, "trip-files-test"))
+    raw, zones = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in TABLES)
+    build_silver(raw, zones, lake)
+    month = spark.read.parquet(lake.published).where("year = 2025 and month = 3").localCheckpoint()
+    month.repartition(3).write.mode("overwrite").partitionBy("year", "month").parquet(lake.published)
+    build_gold(spark, zones, lake)
+    publish_and_reconcile(spark, lake)
+    for folder in (lake.gold("fact_taxi_trips"), lake.served("fact_taxi_trips")):
+        assert len(glob.glob(f"{folder}/year=2025/month=3/*.parquet")) == 3
+        assert spark.read.parquet(folder).count() == month.count()
