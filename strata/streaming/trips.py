@@ -1,7 +1,7 @@
 """Monthly trip files as a file stream: exactly-once landing into bronze, and hourly pickup counts per zone.
 
-Both jobs read the landing folder with a declared schema (no inference pass), take one file per micro-batch and
-keep their progress in a checkpoint folder, so a stopped job restarted on the same checkpoint resumes where it
+Both jobs read the landing folder with a declared schema (no inference pass), take one file per micro-batch (or as
+many as a month comes in) and keep their progress in a checkpoint folder, so a stopped job restarted on the same checkpoint resumes where it
 left off. ``trigger(availableNow=True)`` processes what has landed and stops, which suits scheduled runs; drop it
 to run continuously.
 """
@@ -76,13 +76,13 @@ def with_stream_lineage(trips: DataFrame) -> DataFrame:
 
 
 def land_bronze_stream(
-    spark: SparkSession, landing: str, bronze: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, bronze: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Land every row unchanged, repeats kept, into Parquet under ``bronze`` partitioned by source year and
     month. The file sink commits each micro-batch in its metadata log together with the checkpoint, so readers of
     ``bronze`` see every landed row exactly once across stops and restarts."""
     writer = (
-        with_stream_lineage(read_trip_stream(spark, landing))
+        with_stream_lineage(read_trip_stream(spark, landing, files_per_batch=files_per_batch))
         .writeStream.format("parquet")
         .partitionBy("year", "month")
         .option("checkpointLocation", checkpoint)
@@ -117,7 +117,7 @@ def hourly_zone_counts(trips: DataFrame) -> DataFrame:
 
 
 def count_hourly_stream(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Stream hourly zone counts into ``output``. Each micro-batch counts its own rows and writes them to its own
     ``batch_id=<n>`` folder, replacing that folder if the batch is replayed after a failure, so no row counts twice;
@@ -127,7 +127,7 @@ def count_hourly_stream(
         hourly_zone_counts(batch).write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
 
     writer = (
-        read_trip_stream(spark, landing)
+        read_trip_stream(spark, landing, files_per_batch=files_per_batch)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
