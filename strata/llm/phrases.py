@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.repeats import Scheme, beside_spans, equal_windows, gram_hashes, kept_mask, repeated_spans, runs_of
+from strata.llm.staging import text_portions
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -61,7 +62,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spans = repeated_spans(docs, scheme, lambda segments, first, times: locate(segments, first, window), earlier_only=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_portions(whole)):
             found = []
             for text, gone in zip(batch.column("text"), batch.column("spans")):
                 words = (text.as_py() or b"").split()

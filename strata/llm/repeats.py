@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import map_groups, with_marks, written
+from strata.llm.staging import map_groups, text_portions, with_marks, written
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
@@ -89,13 +89,10 @@ def _segments(docs: DataFrame, scheme: Scheme) -> DataFrame:
     names = ["anchor", "content", "row", "doc", "first", "last"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_portions(whole)):
             found = []
             for row, doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 found += [(a, c, row, doc, f, l) for a, c, f, l in scheme.segments(scheme.codes(text.as_py() or b""))]
-                if len(found) > 100_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
-                    found = []
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
 

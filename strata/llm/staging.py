@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_portions(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch``, each with up to ``size`` bytes of its binary column ``text``, or one longer text.
+
+    Spark fills batches by rows. Where results are as long as the texts, a task should hold them for one part at a time.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+    start = done = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.slice(start, end - start)
+        start, done = end, int(ends[end - 1])
+
+
 def with_marks(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 27) -> DataFrame:
     """Add ``marked`` to ``rows``: true wherever the long ``key`` is among those of ``wanted``, and by chance elsewhere.
 

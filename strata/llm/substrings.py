@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.repeats import Scheme, beside_spans, gram_hashes, kept_mask, repeated_spans, runs_of
+from strata.llm.staging import text_portions
 
 
 def byte_codes(text: bytes) -> np.ndarray:
@@ -28,18 +29,17 @@ def repeated_intervals(segments: list[np.ndarray], times: np.ndarray, length: in
 
     ``block`` must divide ``length``.
     """
-    sizes = np.array([len(s) for s in segments])
-    text = np.concatenate([*segments, np.zeros(length, np.uint8)])
-    blocks = np.unique(gram_hashes(text, block), return_inverse=True)[1].astype(np.int64)
-    order = blocks
-    for _ in range(length // block - 1):
+    blocks = np.concatenate([gram_hashes(s, block) for s in segments])
+    starts = np.array([len(s) - length + 1 for s in segments])
+    owner = np.repeat(np.arange(len(segments)), starts)
+    # a segment has length - block more blocks than starts
+    place = np.arange(len(owner)) + owner * (length - block)
+    # of all suffixes only those are ordered that a string's start, or the order of one, depends on
+    interval = np.zeros(len(place), np.int64)
+    for at in reversed(range(0, length, block)):
         # the block in front decides, then the place in the order so far
-        count = len(order) - block
-        order = np.unique(blocks[:count] * (order.max() + 1) + order[block:], return_inverse=True)[1]
-    starts = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(sizes)), sizes - length + 1)
-    place = np.concatenate([np.arange(s, s + n - length + 1) for s, n in zip(starts, sizes)])
-    interval = order[place]
+        front = np.unique(blocks[place + at], return_inverse=True)[1]
+        interval = np.unique(front * (interval.max() + 1) + interval, return_inverse=True)[1]
     occurrences = np.bincount(interval, times[owner])
     return runs_of(np.zeros(len(owner), np.int64), owner, occurrences[interval] > 1)
 
@@ -56,7 +56,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400, block: int = 10
     spans = repeated_spans(docs, scheme, lambda parts, first, times: repeated_intervals(parts, times, length, block), earlier_only=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_portions(whole)):
             found = []
             for text, gone in zip(batch.column("text"), batch.column("spans")):
                 data = text.as_py() or b""
