@@ -78,3 +78,12 @@ def test_quoted_line_breaks_stay_in_their_row(spark):
     inferred = scan_csv_inferred(spark, path, text=["code"])
     assert inferred.dtypes == [("code", "string"), ("note", "string"), ("amount", "double")]
     assert rows(inferred) == [("007", "two\nlines", 1.5), ("008", None, 2.0)]
+
+
+def test_large_tables_are_compared_in_more_ranges_not_larger_ones(spark):
+    few = spark.range(4000).selectExpr("id % 2000 AS a", "id % 2 AS b")
+    many = spark.range(40000).selectExpr("id % 20000 AS a", "id % 2 AS b")
+    for table, kept in ((few, 2000), (many, 20000)):
+        ranges = clean.dedupe_in_ranges(table, ["a"], rows_per_range=100)
+        sizes = ranges.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.sum() == kept and sizes.max() <= 200
