@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from strata.functions import join_fields, text_of
 from strata.operators import clean, profile, star
+from strata.sinks.files import write_partitioned
 from strata.sinks.tables import create_table_as
 from strata.sources import scan_csv_inferred, scan_partitioned, scan_source, scan_table
 
@@ -87,3 +89,16 @@ def test_large_tables_are_compared_in_more_ranges_not_larger_ones(spark):
         ranges = clean.dedupe_in_ranges(table, ["a"], rows_per_range=100)
         sizes = ranges.groupBy(F.spark_partition_id()).count().toPandas()["count"]
         assert sizes.sum() == kept and sizes.max() <= 200
+
+
+def test_large_partitions_are_written_without_sorting_them(spark):
+    def with_open_files(batches):  # a task that may open no files side by side sorts its rows by partition first
+        for batch in batches:
+            yield batch.assign(files=int(TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters") or 0))
+
+    path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "parts")
+    table = spark.range(900).selectExpr("id", "id % 3 AS part").mapInPandas(with_open_files, "id long, part long, files long")
+    write_partitioned(table, path, ["part"])
+    written = spark.read.parquet(path)
+    assert rows(written.groupBy("part").count()) == [(0, 300), (1, 300), (2, 300)]
+    assert written.agg(F.min("files")).first()[0] >= 3
