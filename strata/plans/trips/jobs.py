@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from strata.sinks.files import publish_dataset, write_grouped, write_parquet, write_period, write_periods
+from strata.sinks.files import clustered_for_write, publish_dataset, write_grouped, write_parquet, write_period
 from strata.operators.profile import reconcile_counts, table_counts
 from strata.sources.catalog import register_views
 from strata.sources.files import query_files
@@ -133,8 +133,9 @@ def done_periods(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == "SUCCESS").select("year", "month").distinct()
 
 
-def pending_files(raw: DataFrame, ledger: DataFrame) -> dict[tuple[int, int], list[str]]:
-    """The source files of each period present in the raw rows and not yet loaded, by ascending period.
+def pending_files(raw: DataFrame, ledger: DataFrame, loaded: bool = False) -> dict[tuple[int, int], list[str]]:
+    """The source files of each period present in the raw rows and not yet loaded (or, with ``loaded``, those of the others),
+    by ascending period.
 
     Only the distinct file names reach the driver (one small row per monthly file). Files whose name carries no
     period cannot be placed in a period partition and are never pending.
@@ -142,7 +143,8 @@ def pending_files(raw: DataFrame, ledger: DataFrame) -> dict[tuple[int, int], li
     files = with_source_period(raw.select("source_file").distinct()).where(
         F.col("year").isNotNull() & F.col("month").isNotNull()
     )
-    pending = files.join(done_periods(ledger), ["year", "month"], "left_anti").orderBy("year", "month", "source_file")
+    kind = "left_semi" if loaded else "left_anti"
+    pending = files.join(done_periods(ledger), ["year", "month"], kind).orderBy("year", "month", "source_file")
     out: dict[tuple[int, int], list[str]] = {}
     for r in pending.collect():
         out.setdefault((r["year"], r["month"]), []).append(r["source_file"])
@@ -156,6 +158,12 @@ def rows_of_files(raw: DataFrame, files: Sequence[str]) -> DataFrame:
     return with_source_period(raw.where(F.col("source_file").isin(list(files))))
 
 
+def write_bronze(rows: DataFrame, lake: TripLakehouse) -> None:
+    """Replace the bronze partitions of the periods in ``rows``; large months are split between tasks and never sorted."""
+    periods = ["year", "month"]
+    write_grouped(clustered_for_write(rows, periods), lake.bronze, periods, replace_all=False)
+
+
 def init_ledger(spark: SparkSession, lake: TripLakehouse, initial: DataFrame | None = None) -> None:
     """Create the ledger, seeded with earlier load attempts when given."""
     rows = initial.select(
@@ -205,7 +213,7 @@ def ingest_new_periods(raw: DataFrame, lake: TripLakehouse) -> DataFrame:
     if not pending:
         return spark.createDataFrame([], schema).select("year", "month", F.col("rows_loaded").cast("bigint"))
     rows = rows_of_files(raw, [f for group in files.values() for f in group])
-    write_periods(rows, lake.bronze)
+    write_bronze(rows, lake)
     mark_loaded(spark, lake, pending)
     loaded = spark.read.parquet(lake.bronze).where(_in_periods(pending))
     return loaded.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -213,9 +221,9 @@ def ingest_new_periods(raw: DataFrame, lake: TripLakehouse) -> DataFrame:
 
 def restore_done_periods(raw: DataFrame, zones: DataFrame, lake: TripLakehouse) -> None:
     """Fill a new lakehouse with the periods that its ledger records as loaded: bronze, published silver and fact."""
-    done = done_periods(read_ledger(raw.sparkSession, lake))
-    rows = with_source_period(raw).join(F.broadcast(done), ["year", "month"], "left_semi")
-    write_periods(rows, lake.bronze)
+    done = pending_files(raw, read_ledger(raw.sparkSession, lake), loaded=True)
+    rows = rows_of_files(raw, [f for group in done.values() for f in group])
+    write_bronze(rows, lake)
     cleaned = clean_trips(rows.drop("year", "month"), zones).select(*PUBLISHED_COLUMNS)
     write_grouped(cleaned, lake.published, ["year", "month"], replace_all=False)
     fact = fact_taxi_trips(read_published(raw.sparkSession, lake))
